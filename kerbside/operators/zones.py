@@ -117,6 +117,9 @@ def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CEL
                  broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Each observation with the smallest containing lane's lane_id and road_id, else 0.
 
+    Lane ids compare as SQL ``min`` does: a lane listed without an id is taken
+    only when no lane with an id contains the point.
+
     Lanes are grouped per grid cell into a candidate array, and every
     observation looks up its cell with a left equi-join (at most one match per
     row), so the row count is kept and no shuffle of the observations is needed
@@ -141,10 +144,18 @@ def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CEL
         lambda z: (lon >= z["min_x"]) & (lon <= z["max_x"]) & (lat >= z["min_y"]) & (lat <= z["max_y"])
         & inside_polygon(lon, lat, z["edges"]),
     )
-    best = F.array_min(F.transform(hits, lambda z: F.struct(z["lane_id"].alias("l"), z["road_id"].alias("r"))))
+    # Smallest lane id first; a lane without an id only wins when it is the sole match.
+    best = F.array_min(
+        F.transform(
+            hits,
+            lambda z: F.struct(z["lane_id"].isNull().alias("n"), z["lane_id"].alias("l"), z["road_id"].alias("r")),
+        )
+    )
+    none = F.col("_best").isNull()
+    zero = F.lit(0).cast("bigint")
     return joined.withColumn("_best", best).withColumns(
         {
-            "lane_id": F.coalesce(F.col("_best")["l"], F.lit(0).cast("bigint")),
-            "road_id": F.coalesce(F.col("_best")["r"], F.lit(0).cast("bigint")),
+            "lane_id": F.when(none, zero).otherwise(F.col("_best")["l"]),
+            "road_id": F.when(none, zero).otherwise(F.col("_best")["r"]),
         }
     ).drop("_best", "_lanes", "cell_x", "cell_y")
