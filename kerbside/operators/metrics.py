@@ -205,3 +205,22 @@ def queue_length(tagged: DataFrame, id_col: str = "record_id") -> DataFrame:
             F.col("road_id").alias("roadId"),
         )
     )
+
+
+def delay_by_key(rows: DataFrame, keys, settings: MetricSettings = DEFAULT) -> DataFrame:
+    """Stop delay per arbitrary grouping keys (for example lane and arrival window).
+
+    Dwell is the frame-time span of each vehicle within its group; repeated
+    rows change nothing.
+    """
+    keys = list(keys)
+    per_vehicle = rows.groupBy(*keys, "vehicle_id").agg(
+        (F.max("time_ms") - F.min("time_ms")).alias("dwell_ms")
+    )
+    stats = per_vehicle.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("V"),
+        F.max("dwell_ms").alias("max_dwell"),
+        F.min("dwell_ms").alias("min_dwell"),
+        F.sum("dwell_ms").alias("sum_dwell"),
+    )
+    return stats.withColumns(delay_columns(settings)).select(*keys, "maxDelay", "minDelay", "avgDelay")

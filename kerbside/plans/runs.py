@@ -208,3 +208,60 @@ def export_compact_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_track_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _obs(spark, data_dir).select(*KEY, exports.track_json().alias("value"))
+
+
+# ---------------------------------------------------------------- queue feed
+
+SPEED_COLUMNS = ("delivery_id", "device_pos", "object_pos", "window_start", "lane_id", "road_id",
+                 "time", "id", "speed", "delta_speed")
+
+
+def queue_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of queue deliveries, keyed by delivery id, with arrival time."""
+    return frames.observation_rows(tables.queue_log(spark, data_dir), text_col="body")
+
+
+def _queue_rows(spark: SparkSession, data_dir: str, with_lanes: bool) -> DataFrame:
+    obs = queue_observations(spark, data_dir)
+    if with_lanes:
+        obs = zone_ops.assign_lanes(obs, tables.zones(spark, data_dir))
+    else:
+        obs = obs.withColumns({"lane_id": F.lit(0).cast("bigint"), "road_id": F.lit(0).cast("bigint")})
+    return tracks.in_arrival_windows(obs)
+
+
+def _speed_out(df: DataFrame) -> DataFrame:
+    return df.withColumns({"time": F.col("time_ms"), "id": F.col("vehicle_id")}).select(*SPEED_COLUMNS)
+
+
+def speed_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _speed_out(tracks.speed_delta(_queue_rows(spark, data_dir, with_lanes=False)))
+
+
+def speed_delta_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _speed_out(tracks.speed_delta(_queue_rows(spark, data_dir, with_lanes=True)))
+
+
+def speed_delta_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _queue_rows(spark, data_dir, with_lanes=True)
+    return _speed_out(tracks.speed_delta_previous(rows))
+
+
+def export_speed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = tracks.speed_delta(_queue_rows(spark, data_dir, with_lanes=False))
+    return rows.select("delivery_id", "device_pos", "object_pos", "window_start",
+                       exports.speed_json().alias("value"))
+
+
+def stop_delay_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _queue_rows(spark, data_dir, with_lanes=True)
+    return metrics.delay_by_key(rows, ["lane_id", "window_start", "window_end"])
+
+
+def stop_delay_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _queue_rows(spark, data_dir, with_lanes=True)
+    return metrics.delay_by_key(rows, ["road_id", "window_start", "window_end"])
+
+
+def ordered_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.ordered_tracks(_queue_rows(spark, data_dir, with_lanes=True))
