@@ -177,8 +177,12 @@ def _devices(valid: DataFrame) -> DataFrame:
 
 def device_rows(raw: DataFrame, text_col: str = "value") -> DataFrame:
     """Internal wide form of device reports, keeping every input column."""
-    checked = checked_frames(raw, text_col).filter(F.col("reason").isNull()).drop("reason")
-    return _devices(checked)
+    return devices_of(valid_checked_frames(raw, text_col))
+
+
+def devices_of(valid: DataFrame) -> DataFrame:
+    """Device rows of valid checked frames (see ``valid_checked_frames``)."""
+    return _devices(valid)
 
 
 def device_snapshots(raw: DataFrame, id_col: str = "record_id", text_col: str = "value") -> DataFrame:
@@ -213,7 +217,21 @@ def object_rows(raw: DataFrame, text_col: str = "value", compat: bool = False) -
     object is a valid observation).  ``compat=True`` reads an absent or null
     number inside the object, or inside a present location or attitude, as 0.0.
     """
-    devices = device_rows(raw, text_col).filter(F.col("device")["object"].isNotNull())
+    return objects_of(device_rows(raw, text_col), compat)
+
+
+def valid_checked_frames(raw: DataFrame, text_col: str = "value") -> DataFrame:
+    """Valid frames with the parsed frame struct kept, for flattening."""
+    return checked_frames(raw, text_col).filter(F.col("reason").isNull()).drop("reason")
+
+
+def objects_of(devices: DataFrame, compat: bool = False) -> DataFrame:
+    """Objects of device rows (see ``device_rows``) with decoded fields and reason.
+
+    An ``event_time`` column already present (for example one carrying a
+    watermark) is kept; otherwise it is derived from the frame time.
+    """
+    devices = devices.filter(F.col("device")["object"].isNotNull())
     objs = devices.select(
         "*",
         F.col("device")["device_name"].alias("device_name"),
@@ -231,11 +249,13 @@ def object_rows(raw: DataFrame, text_col: str = "value", compat: bool = False) -
             return F.coalesce(value, F.lit(0.0))
         return F.when(present.isNotNull(), F.coalesce(value, F.lit(0.0)))
 
+    keep = [c for c in objs.columns if c not in ("ob", "device_pos", "object_pos")]
+    extra = [] if "event_time" in objs.columns else [F.timestamp_millis(F.col("time_ms")).alias("event_time")]
     return objs.select(
-        *[c for c in objs.columns if c not in ("ob",)],
-        F.col("device_pos").cast("int").alias("device_pos_i"),
-        F.col("object_pos").cast("int").alias("object_pos_i"),
-        F.timestamp_millis(F.col("time_ms")).alias("event_time"),
+        *keep,
+        F.col("device_pos").cast("int").alias("device_pos"),
+        F.col("object_pos").cast("int").alias("object_pos"),
+        *extra,
         ob["id"].alias("vehicle_id"),
         ob["type"].alias("type"),
         ob["license_plate"].alias("license_plate"),
@@ -248,8 +268,6 @@ def object_rows(raw: DataFrame, text_col: str = "value", compat: bool = False) -
         num(att["roll"], att).alias("roll"),
         num(ob["conf"]).alias("conf"),
         _object_reject_reason(ob).alias("reason"),
-    ).drop("device_pos", "object_pos").withColumnRenamed("device_pos_i", "device_pos").withColumnRenamed(
-        "object_pos_i", "object_pos"
     )
 
 

@@ -74,14 +74,23 @@ def metric_cells(tagged: DataFrame, time_col: str = "event_time",
     """Counts per (zone, window, vehicle, stop bin) with first and last frame time.
 
     ``tagged`` holds zone-matched observations with stop_m (see
-    ``zones.with_distances``).  Works on streams too, given a watermark.
+    ``zones.with_distances``).  Works on streams too, given a watermark on
+    ``time_col``: the grouping keeps the window struct, which carries it.
     """
-    windowed = in_windows(tagged, time_col, settings).withColumn("bin", stop_bin("stop_m", settings))
-    return windowed.groupBy(*ZONE_KEYS, "vehicle_id", "bin").agg(
+    windowed = tagged.withColumn("window", F.window(F.col(time_col), settings.size, settings.slide)).withColumn(
+        "bin", stop_bin("stop_m", settings)
+    )
+    cells = windowed.groupBy("zone_id", "kind", "road_id", "window", "vehicle_id", "bin").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("time_ms").alias("t_first"),
         F.max("time_ms").alias("t_last"),
     )
+    return cells.select(
+        "zone_id", "kind", "road_id",
+        F.col("window")["start"].alias("window_start"),
+        F.col("window")["end"].alias("window_end"),
+        "vehicle_id", "bin", "n", "t_first", "t_last",
+    )
 
 
 def vehicle_dwell(cells: DataFrame) -> DataFrame:

@@ -41,6 +41,37 @@ def zone_inputs(frame_records: DataFrame, zone_table: DataFrame, compat: bool =
     return zone_ops.with_distances(tagged, swapped=compat)
 
 
+def report_from_cells(cells: DataFrame, volume_kinds, detail_kinds,
+                      settings: metrics.MetricSettings = metrics.DEFAULT) -> DataFrame | None:
+    """Window report rows from metric cells: volume for ``volume_kinds``, delay and stops for ``detail_kinds``."""
+    parts = []
+    stats = metrics.zone_window_stats(cells)
+    if volume_kinds:
+        vol = metrics.volume_from_stats(stats.filter(F.col("kind").isin(list(volume_kinds))))
+        parts.append(report_row(vol, "volume"))
+    if detail_kinds:
+        detail_stats = stats.filter(F.col("kind").isin(list(detail_kinds)))
+        detail_cells = cells.filter(F.col("kind").isin(list(detail_kinds)))
+        parts.append(report_row(metrics.delay_from_stats(detail_stats, settings), "delay"))
+        parts.append(report_row(metrics.stop_count_from_cells(detail_cells, detail_stats, settings), "stops"))
+    return union_all(parts)
+
+
+def queue_report(tagged: DataFrame, queue_kinds, id_col: str = "record_id") -> DataFrame:
+    """Queue report rows from zone-matched observations with distances."""
+    queued = tagged.filter(F.col("kind").isin(list(queue_kinds)))
+    return report_row(metrics.queue_length(queued, id_col).withColumnRenamed(id_col, "record_id"), "queue")
+
+
+def union_all(parts):
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def report_from_tagged(tagged: DataFrame, volume_kinds, detail_kinds, queue_kinds,
                        time_col: str = "event_time", settings: metrics.MetricSettings = metrics.DEFAULT,
                        id_col: str = "record_id") -> DataFrame:
@@ -57,23 +88,10 @@ def report_from_tagged(tagged: DataFrame, volume_kinds, detail_kinds, queue_kind
     parts = []
     if window_kinds:
         cells = metrics.metric_cells(shared.filter(F.col("kind").isin(window_kinds)), time_col, settings)
-        stats = metrics.zone_window_stats(cells)
-        if volume_kinds:
-            vol = metrics.volume_from_stats(stats.filter(F.col("kind").isin(list(volume_kinds))))
-            parts.append(report_row(vol, "volume"))
-        if detail_kinds:
-            detail_stats = stats.filter(F.col("kind").isin(list(detail_kinds)))
-            detail_cells = cells.filter(F.col("kind").isin(list(detail_kinds)))
-            parts.append(report_row(metrics.delay_from_stats(detail_stats, settings), "delay"))
-            parts.append(report_row(metrics.stop_count_from_cells(detail_cells, detail_stats, settings), "stops"))
+        parts.append(report_from_cells(cells, volume_kinds, detail_kinds, settings))
     if queue_kinds:
-        queued = shared.filter(F.col("kind").isin(list(queue_kinds)))
-        queue = metrics.queue_length(queued, id_col).withColumnRenamed(id_col, "record_id")
-        parts.append(report_row(queue, "queue"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        parts.append(queue_report(shared, queue_kinds, id_col))
+    return union_all(parts)
 
 
 def intersection_report(frame_records: DataFrame, zone_table: DataFrame) -> DataFrame:
