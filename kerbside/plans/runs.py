@@ -265,3 +265,9 @@ def stop_delay_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.ordered_tracks(_queue_rows(spark, data_dir, with_lanes=True))
+
+
+def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from kerbside.operators import lateness
+
+    return lateness.late_observations(tables.frame_log(spark, data_dir), tables.zones(spark, data_dir))

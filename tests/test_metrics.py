@@ -107,3 +107,25 @@ def test_reports_row_form(spark, small_dir):
     assert counts["volume"] == vol
     assert counts["delay"] == counts["stops"] == detail
     assert counts["queue"] == runs.queue_length(spark, small_dir).count()
+
+
+def test_late_observations(spark, small_dir, plain):
+    rows = tables.frame_log(spark, small_dir).select("record_id", "broker_ts").collect()
+    order = sorted((r.broker_ts, r.record_id) for r in rows)
+    rec_max = {}
+    for o in plain["obs"]:
+        rec_max[o["record_id"]] = max(rec_max.get(o["record_id"], o["time_ms"]), o["time_ms"])
+    seen, running = {}, None
+    for _, rid in order:
+        seen[rid] = running
+        if rid in rec_max:
+            running = rec_max[rid] if running is None else max(running, rec_max[rid])
+    want = set()
+    for o, z in plain["pairs"]:
+        m = seen[o["record_id"]]
+        for s in brute.windows(o["time_ms"]):
+            if m is not None and m >= s + 60000 + 2000:
+                want.add((o["record_id"], o["device_pos"], o["object_pos"], z["zone_id"], brute.label(s),
+                          m - o["time_ms"]))
+    got = {tuple(r) for r in runs.late_observations(spark, small_dir).collect()}
+    assert got == want
