@@ -168,21 +168,36 @@ def valid_frames(raw: DataFrame, id_col: str = "record_id", text_col: str = "val
     )
 
 
-def _devices(valid: DataFrame) -> DataFrame:
-    """One row per device element of each valid frame, with its position."""
-    return valid.select(
-        "*", F.posexplode(F.col("frame")["device_data"]).alias("device_pos", "device")
-    ).drop("frame")
+def _devices(checked: DataFrame) -> DataFrame:
+    """One row per device element of each valid frame, with its position.
+
+    Invalid frames explode an empty list instead of being filtered out, and
+    the frame time travels inside the exploded element: a filter on either
+    (for example the not-null test a time window adds) would otherwise be
+    pushed below the decoding projection and decode every record again, in
+    the scan's tasks.
+    """
+    devices = F.when(
+        F.col("reason").isNull(),
+        F.transform(F.col("frame")["device_data"], lambda d: F.struct(d.alias("d"), F.col("time_ms").alias("t"))),
+    )
+    keep = [c for c in checked.columns if c not in ("frame", "reason", "time_ms")]
+    exploded = checked.select(*keep, F.posexplode(devices).alias("device_pos", "_dt"))
+    return exploded.select(
+        *keep, "device_pos", F.col("_dt")["d"].alias("device"), F.col("_dt")["t"].alias("time_ms")
+    )
 
 
 def device_rows(raw: DataFrame, text_col: str = "value") -> DataFrame:
     """Internal wide form of device reports, keeping every input column."""
-    return devices_of(valid_checked_frames(raw, text_col))
+    return _devices(checked_frames(raw, text_col))
 
 
-def devices_of(valid: DataFrame) -> DataFrame:
-    """Device rows of valid checked frames (see ``valid_checked_frames``)."""
-    return _devices(valid)
+def devices_of(checked: DataFrame) -> DataFrame:
+    """Device rows of checked frames (see ``checked_frames``); invalid frames give none."""
+    if "reason" not in checked.columns:
+        checked = checked.withColumn("reason", F.lit(None).cast("string"))
+    return _devices(checked)
 
 
 def device_snapshots(raw: DataFrame, id_col: str = "record_id", text_col: str = "value") -> DataFrame:
@@ -231,7 +246,6 @@ def objects_of(devices: DataFrame, compat: bool = False) -> DataFrame:
     An ``event_time`` column already present (for example one carrying a
     watermark) is kept; otherwise it is derived from the frame time.
     """
-    devices = devices.filter(F.col("device")["object"].isNotNull())
     objs = devices.select(
         "*",
         F.col("device")["device_name"].alias("device_name"),

@@ -45,7 +45,11 @@ def late_observations(raw: DataFrame, zones: DataFrame, delay_ms: int = 2000, id
     lag_ms is the greatest frame time seen before the record minus the
     observation's own frame time.
     """
-    obs = frames.observation_rows(raw, text_col)
+    obs = metrics.materialized(
+        frames.observation_rows(raw, text_col).select(
+            id_col, arrival_col, "device_pos", "object_pos", "time_ms", "event_time", "lon", "lat"
+        )
+    )
     per_record = obs.groupBy(arrival_col, id_col).agg(F.max("time_ms").alias("record_max"))
     seen = max_before(per_record, [arrival_col, id_col], "record_max").select(id_col, "seen_max")
     tagged = zone_ops.tag_zones(obs, zones)

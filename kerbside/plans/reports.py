@@ -78,19 +78,21 @@ def report_from_tagged(tagged: DataFrame, volume_kinds, detail_kinds, queue_kind
     """Union of report rows from zone-matched observations with distances.
 
     Volume rows for zones of ``volume_kinds``, delay and stop rows for
-    ``detail_kinds`` and queue rows for ``queue_kinds``.  The matched rows are
-    hash-partitioned by record once; the queue reduction (per record, device and
-    zone) then needs no further shuffle, and the window cells read the same
-    exchange, so the frames are decoded and matched only once.
+    ``detail_kinds`` and queue rows for ``queue_kinds``.  The matched rows
+    (narrowed to the columns the metrics read) and the cells are kept for the
+    job (checkpointed), so the frames are decoded and matched once for all
+    four metrics.
     """
     window_kinds = sorted(set(volume_kinds) | set(detail_kinds))
-    shared = tagged.repartition(id_col)
+    needed = [id_col, "device_pos", "zone_id", "kind", "road_id", "time", "time_ms", time_col, "vehicle_id",
+              "speed", "queue_m", "stop_m"]
+    matched = metrics.materialized(tagged.select(*dict.fromkeys(needed)))
     parts = []
     if window_kinds:
-        cells = metrics.metric_cells(shared.filter(F.col("kind").isin(window_kinds)), time_col, settings)
-        parts.append(report_from_cells(cells, volume_kinds, detail_kinds, settings))
+        cells = metrics.metric_cells(matched.filter(F.col("kind").isin(window_kinds)), time_col, settings)
+        parts.append(report_from_cells(metrics.materialized(cells), volume_kinds, detail_kinds, settings))
     if queue_kinds:
-        parts.append(queue_report(shared, queue_kinds, id_col))
+        parts.append(queue_report(matched, queue_kinds, id_col))
     return union_all(parts)
 
 

@@ -105,13 +105,15 @@ def stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- metrics
 
 
-def _cells(spark: SparkSession, data_dir: str, swapped: bool = False) -> DataFrame:
+def _cells(spark: SparkSession, data_dir: str, swapped: bool = False, reused: bool = True) -> DataFrame:
+    """Metric cells; checkpointed when several branches of the query read them."""
     tagged = zone_ops.with_distances(_tagged(spark, data_dir), swapped=swapped)
-    return metrics.metric_cells(tagged)
+    cells = metrics.metric_cells(tagged)
+    return metrics.materialized(cells) if reused else cells
 
 
 def traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.volume_from_stats(metrics.zone_window_stats(_cells(spark, data_dir)))
+    return metrics.volume_from_stats(metrics.zone_window_stats(_cells(spark, data_dir, reused=False)))
 
 
 def traffic_volume_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +122,12 @@ def traffic_volume_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    dwell = metrics.with_labels(metrics.vehicle_dwell(_cells(spark, data_dir)))
+    dwell = metrics.with_labels(metrics.vehicle_dwell(_cells(spark, data_dir, reused=False)))
     return dwell.select("zone_id", "startTime", "endTime", "vehicle_id", "dwell_ms", "sightings")
 
 
 def stop_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.delay_from_stats(metrics.zone_window_stats(_cells(spark, data_dir)))
+    return metrics.delay_from_stats(metrics.zone_window_stats(_cells(spark, data_dir, reused=False)))
 
 
 def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +229,7 @@ def _queue_rows(spark: SparkSession, data_dir: str, with_lanes: bool) -> DataFra
         obs = zone_ops.assign_lanes(obs, tables.zones(spark, data_dir))
     else:
         obs = obs.withColumns({"lane_id": F.lit(0).cast("bigint"), "road_id": F.lit(0).cast("bigint")})
-    return tracks.in_arrival_windows(obs)
+    return metrics.materialized(tracks.in_arrival_windows(obs))
 
 
 def _speed_out(df: DataFrame) -> DataFrame:

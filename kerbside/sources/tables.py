@@ -17,25 +17,44 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+
+    Decoding JSON is the costliest step and runs where the rows are read; a
+    table stored as a few large row groups would otherwise decode in a few
+    tasks.  Scans of large tables already have many splits and are left as
+    they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed feed table (JSON text to decode), spread over the cores."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def frame_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "frame_log")
+    return read_feed(spark, data_dir, "frame_log")
 
 
 def queue_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "queue_log")
+    return read_feed(spark, data_dir, "queue_log")
 
 
 def envelope_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "envelope_log")
+    return read_feed(spark, data_dir, "envelope_log")
 
 
 def record_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "record_log")
+    return read_feed(spark, data_dir, "record_log")
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:

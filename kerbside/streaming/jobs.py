@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.text import HOUR_FOLDER_FORMAT, utc_text
-from kerbside.operators import exports, frames, tracks
+from kerbside.operators import exports, frames, metrics, tracks
 from kerbside.operators import zones as zone_ops
 from kerbside.plans import reports
 from kerbside.streaming import pipelines, sinks
@@ -224,16 +224,15 @@ def start_speed_job(deliveries: DataFrame, out_root: str, checkpoint: str, boots
     held = speed_rows_stream(deliveries, text_col, arrival_col)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.persist()
+        closed = metrics.materialized(batch)
+        out = finish_speed_rows(closed).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).persist()
         try:
-            out = finish_speed_rows(closed).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).persist()
             out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
                 f"{out_root}/speed")
             messages = out.select(F.lit(topic).alias("topic"), "value")
             _publish(messages, bootstrap_servers, None if bootstrap_servers else f"{out_root}/topics", batch_id)
-            out.unpersist()
         finally:
-            closed.unpersist()
+            out.unpersist()
 
     writer = held.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()

@@ -63,14 +63,12 @@ def start_window_metrics(records: DataFrame, zones: DataFrame, table_root: str,
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         # The closed windows' cells are read by several branches of the report;
-        # keep them so the stateful step is not re-run for each branch.
-        closed = batch.persist()
-        try:
-            report = reports.report_from_cells(closed, volume_kinds, detail_kinds, settings)
-            if report is not None:
-                sinks.write_metric_batch(report, table_root, query_id, batch_id)
-        finally:
-            closed.unpersist()
+        # checkpoint them so the stateful step is neither re-run nor re-planned
+        # for each branch.
+        closed = metrics.materialized(batch)
+        report = reports.report_from_cells(closed, volume_kinds, detail_kinds, settings)
+        if report is not None:
+            sinks.write_metric_batch(report, table_root, query_id, batch_id)
 
     writer = cells.writeStream.outputMode("append").foreachBatch(finish).option("checkpointLocation", checkpoint)
     if trigger:
