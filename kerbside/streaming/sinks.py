@@ -23,6 +23,18 @@ METRIC_TABLE_COLUMNS = {
 }
 
 
+def metric_table_schema(metric: str) -> str:
+    """DDL schema of one metric table, partition columns included."""
+    types = dict(REPORT_COLUMNS)
+    cols = [f"{c} {types[c]}" for c in METRIC_TABLE_COLUMNS[metric]]
+    return ", ".join(cols + ["query_id string", "batch_id bigint"])
+
+
+def read_metric_table(spark: SparkSession, root: str, metric: str) -> DataFrame:
+    """One metric table; empty when nothing has been written yet."""
+    return spark.read.schema(metric_table_schema(metric)).parquet(f"{root}/{metric}")
+
+
 def write_metric_batch(report: DataFrame, root: str, query_id: str, batch_id: int,
                        metrics_to_write=tuple(METRIC_TABLE_COLUMNS)) -> None:
     """Write report rows into one table per metric, replacing this batch's earlier rows.
@@ -56,7 +68,7 @@ def read_metric_tables(spark: SparkSession, root: str, query_id: str | None = No
         path = f"{root}/{metric}"
         if "://" not in path and not os.path.exists(path):
             continue
-        df = spark.read.parquet(path)
+        df = read_metric_table(spark, root, metric)
         if query_id is not None:
             df = df.filter(F.col("query_id") == F.lit(query_id))
         parts.append(report_row(df, metric))
