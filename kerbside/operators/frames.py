@@ -385,3 +385,30 @@ def frame_rejects(raw: DataFrame, id_col: str = "record_id", text_col: str = "va
     return checked.select(F.col(id_col), F.explode(reject_array()).alias("u")).select(
         id_col, "u.level", "u.device_pos", "u.object_pos", "u.reason"
     )
+
+
+def resent_frames(raw: DataFrame, id_col: str = "record_id", text_col: str = "value",
+                  arrival_col: str = "broker_ts") -> DataFrame:
+    """Valid frames whose exact text arrived earlier under another landing id.
+
+    Gateways resend frames after a timeout; every copy decodes into the same
+    observations again.  Copies are grouped by a SHA-256 digest of the text
+    (a fixed-size key, so long frames are not shuffled), the first arrival
+    (arrival time, then id) is kept as the original, and every later copy is
+    listed with the original's id and the number of copies.
+    """
+    checked = checked_frames(raw, text_col)
+    valid = checked.select(
+        id_col, arrival_col, F.when(F.col("reason").isNull(), F.sha2(F.col(text_col), 256)).alias("digest")
+    ).filter(F.col("digest").isNotNull())
+    firsts = valid.groupBy("digest").agg(
+        F.min(F.struct(F.col(arrival_col).alias("t"), F.col(id_col).alias("i"))).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+    ).filter(F.col("copies") > 1)
+    joined = valid.join(firsts, "digest")
+    return joined.filter(F.col(id_col) != F.col("first")["i"]).select(
+        id_col,
+        F.col("first")["i"].alias("first_record_id"),
+        (F.unix_millis(F.col(arrival_col)) - F.unix_millis(F.col("first")["t"])).alias("delay_ms"),
+        "copies",
+    )

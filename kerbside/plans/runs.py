@@ -273,3 +273,11 @@ def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     from kerbside.operators import lateness
 
     return lateness.late_observations(tables.frame_log(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frames.resent_frames(tables.frame_log(spark, data_dir))
+
+
+def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelopes.envelope_rejects(tables.envelope_log(spark, data_dir))

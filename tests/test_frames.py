@@ -150,3 +150,31 @@ def test_made_up_frames_cover_odd_shapes(spark):
         (5, "frame", None, None, "unparsable"),
         (6, "frame", None, None, "unparsable"),
     ]
+
+
+def test_resent_frames(spark, small_dir):
+    rows = tables.frame_log(spark, small_dir).select("record_id", "broker_ts", "value").collect()
+    groups = {}
+    for r in rows:
+        if brute.frame_reason(brute.parse_object(r.value)) is None:
+            groups.setdefault(r.value, []).append((r.broker_ts, r.record_id))
+    want = set()
+    for copies in groups.values():
+        if len(copies) > 1:
+            first = min(copies)
+            for ts, rid in copies:
+                if rid != first[1]:
+                    want.add((rid, first[1], int((ts - first[0]).total_seconds() * 1000), len(copies)))
+    got = {tuple(r) for r in frames.resent_frames(tables.frame_log(spark, small_dir)).collect()}
+    assert got == want
+
+
+def test_envelope_rejects_cover_every_envelope(spark, small_dir):
+    from kerbside.operators import envelopes
+
+    env = tables.envelope_log(spark, small_dir)
+    rejects = envelopes.envelope_rejects(env)
+    bad = {r.envelope_id for r in rejects.filter("level = 'envelope'").collect()}
+    unwrapped = {r.envelope_id: r for r in envelopes.unwrap_envelopes(env).collect()}
+    for eid, r in unwrapped.items():
+        assert (eid in bad) == (not r.parse_ok or r.payload is None)
