@@ -49,9 +49,10 @@ def unwrap_envelopes(envelopes: DataFrame, id_col: str = "envelope_id", body_col
 
 def envelope_observations(envelopes: DataFrame, id_col: str = "envelope_id", body_col: str = "body") -> DataFrame:
     """Observations of the frames carried by envelopes, keyed by envelope id."""
+    # An unreadable envelope or a missing payload decodes as an unparsable
+    # frame and yields no observation, so no filter is needed here.
     unwrapped = unwrap_envelopes(envelopes, id_col, body_col)
-    carried = unwrapped.filter(F.col("parse_ok") & F.col("payload").isNotNull())
-    return frames.observations(carried, id_col=id_col, text_col="payload")
+    return frames.observations(unwrapped, id_col=id_col, text_col="payload")
 
 
 def envelope_rejects(envelopes: DataFrame, id_col: str = "envelope_id", body_col: str = "body") -> DataFrame:

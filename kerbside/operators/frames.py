@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import schemas
+from kerbside.session import materialized
 from kerbside.functions.numbers import (
     finite_or_null,
     integer_text_value,
@@ -160,11 +161,22 @@ def checked_frames(raw: DataFrame, text_col: str = "value") -> DataFrame:
     return frame_fields(parse_frames(raw, text_col)).withColumn("reason", frame_reject_reason())
 
 
+def only_valid(checked: DataFrame, cols) -> DataFrame:
+    """The given columns of valid frames only.
+
+    Rows come out of a one-element list that is empty for invalid frames; a
+    plain filter on the decoded fields would be pushed below the decoding
+    projection and decode every record twice.
+    """
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return checked.select(F.inline(F.when(F.col("reason").isNull(), F.array(row))))
+
+
 def valid_frames(raw: DataFrame, id_col: str = "record_id", text_col: str = "value") -> DataFrame:
     """Frames with a version, an integer time and a device list (possibly empty)."""
     checked = checked_frames(raw, text_col)
-    return checked.filter(F.col("reason").isNull()).select(
-        F.col(id_col), "version", "time_ms", F.col("device_count").cast("int").alias("device_count")
+    return only_valid(
+        checked, [id_col, "version", "time_ms", F.col("device_count").cast("int").alias("device_count")]
     )
 
 
@@ -237,7 +249,8 @@ def object_rows(raw: DataFrame, text_col: str = "value", compat: bool = False) -
 
 def valid_checked_frames(raw: DataFrame, text_col: str = "value") -> DataFrame:
     """Valid frames with the parsed frame struct kept, for flattening."""
-    return checked_frames(raw, text_col).filter(F.col("reason").isNull()).drop("reason")
+    checked = checked_frames(raw, text_col)
+    return only_valid(checked, [c for c in checked.columns if c != "reason"])
 
 
 def objects_of(devices: DataFrame, compat: bool = False) -> DataFrame:
@@ -398,9 +411,9 @@ def resent_frames(raw: DataFrame, id_col: str = "record_id", text_col: str = "va
     listed with the original's id and the number of copies.
     """
     checked = checked_frames(raw, text_col)
-    valid = checked.select(
+    valid = materialized(checked.select(
         id_col, arrival_col, F.when(F.col("reason").isNull(), F.sha2(F.col(text_col), 256)).alias("digest")
-    ).filter(F.col("digest").isNotNull())
+    )).filter(F.col("digest").isNotNull())
     firsts = valid.groupBy("digest").agg(
         F.min(F.struct(F.col(arrival_col).alias("t"), F.col(id_col).alias("i"))).alias("first"),
         F.count(F.lit(1)).alias("copies"),

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import utc_text
-from kerbside.session import checkpoint_root
+from kerbside.session import materialized
 from kerbside.operators.zones import stopped
 
 
@@ -94,19 +94,6 @@ def metric_cells(tagged: DataFrame, time_col: str = "event_time",
     )
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write a DataFrame that several branches of one job read to the checkpoint folder.
-
-    Each branch prunes different columns, so Spark cannot reuse one shuffle
-    for all of them, and every adaptive re-plan would carry the whole decoding
-    plan.  A reliable checkpoint (under ``spark.checkpoint.dir``) cuts the
-    lineage: the frames are decoded once, later stages plan against a plain
-    scan, and the copy survives lost executors.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def vehicle_dwell(cells: DataFrame) -> DataFrame:
     """Per zone, window and vehicle: dwell_ms (last minus first sighting) and sightings."""
     return cells.groupBy(*ZONE_KEYS, "vehicle_id").agg(
