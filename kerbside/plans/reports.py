@@ -146,7 +146,7 @@ def metric_backfill(frame_records: DataFrame, zone_table: DataFrame, start_ms: i
 
 
 def monitor_compat(frame_records: DataFrame, zone_table: DataFrame) -> DataFrame:
-    """The report with every deterministic parity rule of the original job.
+    """The report as the earlier monitor wrote it, for comparison with its stored outputs.
 
     Missing numbers read as zero, windows use the later of frame and arrival
     time, distances swap longitude and latitude, window rows carry road 1 and

@@ -225,6 +225,8 @@ def start_speed_job(deliveries: DataFrame, out_root: str, checkpoint: str, boots
 
     def run(batch: DataFrame, batch_id: int) -> None:
         closed = metrics.materialized(batch)
+        if closed.isEmpty():
+            return
         out = finish_speed_rows(closed).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).persist()
         try:
             out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(

@@ -66,6 +66,8 @@ def start_window_metrics(records: DataFrame, zones: DataFrame, table_root: str,
         # checkpoint them so the stateful step is neither re-run nor re-planned
         # for each branch.
         closed = metrics.materialized(batch)
+        if closed.isEmpty():
+            return
         report = reports.report_from_cells(closed, volume_kinds, detail_kinds, settings)
         if report is not None:
             sinks.write_metric_batch(report, table_root, query_id, batch_id)
