@@ -24,7 +24,7 @@ ARCHIVE_TRIGGER = "1 minute"
 
 
 def _with_trigger(writer, trigger: str | None):
-    return writer.trigger(processingTime=trigger) if trigger else writer
+    return pipelines.with_trigger(writer, trigger)
 
 
 def hour_folder(arrival_col: str) -> F.Column:

@@ -26,6 +26,16 @@ from kerbside.streaming import sinks
 
 WATERMARK = "2 seconds"
 TRIGGER = "5 seconds"
+AVAILABLE_NOW = "available-now"
+
+
+def with_trigger(writer, trigger: str | None):
+    """A processing-time trigger ("5 seconds"), a one-off replay of everything
+    landed so far (``AVAILABLE_NOW``, for backfills through the stream path),
+    or Spark's default (None: next batch as soon as the last one ends)."""
+    if trigger == AVAILABLE_NOW:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=trigger) if trigger else writer
 
 
 def watermarked_observations(records: DataFrame, text_col: str = "value", watermark: str = WATERMARK,
@@ -73,9 +83,7 @@ def start_window_metrics(records: DataFrame, zones: DataFrame, table_root: str,
             sinks.write_metric_batch(report, table_root, query_id, batch_id)
 
     writer = cells.writeStream.outputMode("append").foreachBatch(finish).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.queryName(query_id).start()
+    return with_trigger(writer, trigger).queryName(query_id).start()
 
 
 def queue_rows_of_batch(records: DataFrame, zones: DataFrame, text_col: str = "value",
@@ -96,6 +104,4 @@ def start_queue_length(records: DataFrame, zones: DataFrame, table_root: str, ch
                                  metrics_to_write=("queue",))
 
     writer = records.writeStream.foreachBatch(finish).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.queryName(query_id).start()
+    return with_trigger(writer, trigger).queryName(query_id).start()
