@@ -23,58 +23,55 @@ METRIC_TABLE_COLUMNS = {
 }
 
 
-def metric_table_schema(metric: str) -> str:
-    """DDL schema of one metric table, partition columns included."""
-    types = dict(REPORT_COLUMNS)
-    cols = [f"{c} {types[c]}" for c in METRIC_TABLE_COLUMNS[metric]]
+def _stored_schema() -> str:
+    cols = [f"{n} {t}" for n, t in REPORT_COLUMNS if n != "metric"]
     return ", ".join(cols + ["query_id string", "batch_id bigint"])
 
 
+def metric_table_path(root: str, metric: str) -> str:
+    return f"{root}/metric={metric}"
+
+
 def read_metric_table(spark: SparkSession, root: str, metric: str) -> DataFrame:
-    """One metric table; empty when nothing has been written yet."""
-    return spark.read.schema(metric_table_schema(metric)).parquet(f"{root}/{metric}")
+    """One metric table with its own columns plus query_id and batch_id; empty before any write."""
+    import os
+
+    path = metric_table_path(root, metric)
+    if "://" not in path and not os.path.exists(path):
+        df = spark.createDataFrame([], _stored_schema())
+    else:
+        df = spark.read.schema(_stored_schema()).parquet(path)
+    return df.select(*METRIC_TABLE_COLUMNS[metric], "query_id", "batch_id")
 
 
 def write_metric_batch(report: DataFrame, root: str, query_id: str, batch_id: int,
                        metrics_to_write=tuple(METRIC_TABLE_COLUMNS)) -> None:
     """Write report rows into one table per metric, replacing this batch's earlier rows.
 
-    Each table is a parquet folder partitioned by query_id and batch_id; the
-    write overwrites only the partitions of this batch (dynamic overwrite).
+    Each metric is a folder ``metric=<name>`` under ``root``, partitioned by
+    query_id and batch_id; one write covers all metrics and overwrites only
+    the partitions of this batch (dynamic overwrite), so a replayed batch
+    replaces its own rows.
     """
-    report = report.persist()
-    try:
-        for metric in metrics_to_write:
-            cols = METRIC_TABLE_COLUMNS[metric]
-            part = report.filter(F.col("metric") == F.lit(metric)).select(
-                *cols, F.lit(query_id).alias("query_id"), F.lit(int(batch_id)).cast("bigint").alias("batch_id")
-            )
-            (
-                part.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("query_id", "batch_id")
-                .parquet(f"{root}/{metric}")
-            )
-    finally:
-        report.unpersist()
+    rows = report.filter(F.col("metric").isin(list(metrics_to_write))).withColumns(
+        {"query_id": F.lit(query_id), "batch_id": F.lit(int(batch_id)).cast("bigint")}
+    )
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("metric", "query_id", "batch_id")
+        .parquet(root)
+    )
 
 
 def read_metric_tables(spark: SparkSession, root: str, query_id: str | None = None) -> DataFrame:
     """The metric tables read back and combined in report row form."""
-    import os
-
     parts = []
     for metric in METRIC_TABLE_COLUMNS:
-        path = f"{root}/{metric}"
-        if "://" not in path and not os.path.exists(path):
-            continue
         df = read_metric_table(spark, root, metric)
         if query_id is not None:
             df = df.filter(F.col("query_id") == F.lit(query_id))
         parts.append(report_row(df, metric))
-    if not parts:
-        schema = ", ".join(f"{n} {t}" for n, t in REPORT_COLUMNS)
-        return spark.createDataFrame([], schema)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -59,8 +59,6 @@ class Landing:
 
 
 def _volumes(spark, root):
-    if not os.path.exists(os.path.join(root, "volume")):
-        return set()
     rows = sinks.read_metric_table(spark, root, "volume").collect()
     return {(r.startTime[-2:], r.carCount) for r in rows}
 
