@@ -129,3 +129,21 @@ def test_late_observations(spark, small_dir, plain):
                           m - o["time_ms"]))
     got = {tuple(r) for r in runs.late_observations(spark, small_dir).collect()}
     assert got == want
+
+
+def test_resent_copies_leave_volume_and_delay_unchanged(spark, small_dir):
+    from kerbside.operators import frames, metrics, zones as zone_ops
+
+    raw = tables.frame_log(spark, small_dir)
+    # Every record landed a second time under a new id, as a broker resend would.
+    doubled = raw.unionByName(raw.withColumn("record_id", F.col("record_id") + F.lit(10**12)))
+    zones = tables.zones(spark, small_dir)
+
+    def volume_and_delay(records):
+        tagged = zone_ops.with_distances(zone_ops.tag_zones(frames.observation_rows(records), zones))
+        stats = metrics.zone_window_stats(metrics.metric_cells(tagged))
+        vol = metrics.volume_from_stats(stats)
+        delay = metrics.delay_from_stats(stats)
+        return sorted(tuple(r) for r in vol.collect()), sorted(tuple(r) for r in delay.collect())
+
+    assert volume_and_delay(raw) == volume_and_delay(doubled)
