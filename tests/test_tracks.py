@@ -147,3 +147,19 @@ def test_ordered_tracks_against_plain(spark, small_dir, queue_plain):
     assert set(got) == set(groups)
     for k, rows in groups.items():
         assert got[k] == [(o["time_ms"], o["record_id"], o["device_pos"], o["object_pos"]) for o in rows]
+
+
+def test_results_ignore_partitioning(spark, small_dir):
+    from kerbside.operators import frames, zones as zone_ops
+
+    raw = tables.queue_log(spark, small_dir)
+    shuffled = raw.repartition(5, F.rand(3)).sortWithinPartitions(F.rand(4))
+
+    def speed(records, fn):
+        obs = zone_ops.assign_lanes(frames.observation_rows(records, text_col="body"), tables.zones(spark, small_dir))
+        rows = fn(tracks.in_arrival_windows(obs))
+        return sorted(((r.delivery_id, r.device_pos, r.object_pos, r.window_start, r.delta_speed) for r in
+                       rows.collect()), key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
+
+    for fn in (tracks.speed_delta, tracks.speed_delta_previous):
+        assert speed(raw, fn) == speed(shuffled, fn)
