@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,13 +61,20 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     if "://" in root:
-        import uuid
-
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the checkpoint folder, for Spark to write to.
+
+    The path keeps the scheme of ``spark.checkpoint.dir``, so every executor
+    writes to the same store; the first write creates the folder.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """Write a DataFrame that several branches of one job read to the checkpoint folder.
 
