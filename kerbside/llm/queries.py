@@ -7,10 +7,10 @@ that results can be compared between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import copies, mixing, personal, secrets, spans
+from kerbside.llm import copies, fingerprints, languages, mixing, pages, personal, phrases, secrets, spans
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,28 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from each document, beside its source's size and target."""
     return mixing.draw_copies(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, learnt from three quarters of the labelled ones."""
+    return languages.identify(_table(spark, data_dir, "documents"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    return pages.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document in hexadecimal, and the smallest document its group reaches."""
+    found = fingerprints.near_copies(_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat a test item, and a digest of those items."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = phrases.find_phrases(docs, _table(spark, data_dir, "benchmark"))
+    items = F.col("found.items")
+    return found.select("doc.doc_id", "found.n_words", "found.n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
