@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import copies, fingerprints, languages, mixing, pages, personal, phrases, secrets, spans
+from kerbside.llm import copies, fingerprints, languages, mixing, pages, passages, personal, phrases, repeats, secrets, spans
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.col("found.items")
     return found.select("doc.doc_id", "found.n_words", "found.n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat a run of 50 words of an earlier one, and a digest of the words left."""
+    return passages.drop_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that repeat an earlier string of 100 bytes, and a digest of the bytes left."""
+    return repeats.drop_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
