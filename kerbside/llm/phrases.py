@@ -25,21 +25,29 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(FOLD).split()
 
 
-def suffix_order(words: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by prefix doubling.  Each 0 ends a piece and is smaller than any word and any later 0."""
-    ends = words == 0
-    rank = np.where(ends, np.cumsum(ends) - 1, words.astype(np.int64) + ends.sum())
-    step = 1
-    while True:
-        following = np.zeros_like(rank)
-        following[:-step] = rank[step:] + 1
-        key = rank * (rank.max() + 2) + following
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        if rank[order[-1]] == len(words) - 1:
-            return order
-        step = min(2 * step, len(words) - 1)
+def suffix_order(words: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Suffixes in order, by prefix doubling.  Each 0 ends a piece and is smaller than any word and any later 0.
+
+    With a depth, suffixes that agree in so many words may stand in any order.
+    """
+    ends, n = words == 0, len(words)
+    symbols = np.where(ends, np.cumsum(ends) - 1, words.astype(np.int64) + ends.sum())
+    # A rank is the place of the first suffix that looks the same so far; only those with company are sorted again.
+    rank, open_, key, step = np.zeros(n, np.int64), np.arange(n), symbols, 1
+    while len(open_):
+        order = np.argsort(key)
+        open_, key = open_[order], key[order]
+        group = rank[open_]
+        new_key, new_group = (np.diff(x, prepend=-1) != 0 for x in (key, group))
+        first_key, first_group = (np.maximum.accumulate(np.where(new, np.arange(len(open_)), 0)) for new in (new_key, new_group))
+        rank[open_] = group + first_key - first_group
+        if depth and step >= depth:
+            break
+        open_ = open_[~(new_key & np.append(new_key[1:], True))]
+        ahead = open_ + step
+        key = rank[open_] * (n + 1) + np.where(ahead < n, rank[np.minimum(ahead, n - 1)] + 1, 0)
+        step *= 2
+    return np.argsort(rank)
 
 
 class PhraseIndex:

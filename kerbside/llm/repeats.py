@@ -184,7 +184,7 @@ def _equal_starts(text: np.ndarray, whole: np.ndarray, length: int) -> Iterator[
     padded = np.append(text, np.zeros(8, np.uint8))
     eight = np.ndarray((len(text),), "<u8", padded, 0, (1,))
     rest = np.empty(0, np.int64)
-    for block in suffixes_from_largest(text):
+    for block in suffixes_from_largest(text, length):
         at = np.concatenate([rest, block[whole[block]]])
         if len(at) < 2:
             rest = at

@@ -101,11 +101,14 @@ def _names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray
     a, b = order[:-1], order[1:]
     length = (following - seeds)[a] + 1
     same = length == (following - seeds)[b] + 1
+    eight = np.ndarray((len(text),), "<u8", np.append(text, np.zeros(8, np.uint8)), 0, (1,))
     open_, step = np.flatnonzero(same), 0
     while len(open_):
-        alike = text[seeds[a[open_]] + step] == text[seeds[b[open_]] + step]
+        unlike = eight[seeds[a[open_]] + step] ^ eight[seeds[b[open_]] + step]
+        beyond = np.maximum(0, 8 - (length[open_] - step)).astype(np.uint64) * np.uint64(8)
+        alike = unlike << beyond == 0
         same[open_[~alike]] = False
-        step += 1
+        step += 8
         open_ = open_[alike]
         open_ = open_[length[open_] > step]
     names = np.empty(len(seeds), np.int64)
@@ -113,16 +116,20 @@ def _names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray
     return names
 
 
-def suffixes_from_largest(text: np.ndarray, memory: int = 1 << 20) -> Iterator[np.ndarray]:
+def suffixes_from_largest(text: np.ndarray, depth: int | None = None, memory: int = 1 << 20) -> Iterator[np.ndarray]:
     """Places of all suffixes of a byte text, largest first, in blocks.
 
     The text ends with its only kind of byte 0 after another byte; 0 may also
     stand between pieces.  A queue keeps ``memory`` places outside its file.
+    With a depth, suffixes that agree in so many bytes may stand in any order.
     """
     rising = _rising(text)
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     is_seed = np.zeros(len(text), bool)
     is_seed[seeds] = True
     rough = np.concatenate([some[is_seed[some]] for some in _induce(text, rising, seeds, memory)])[::-1]
-    names = _names(text, seeds, np.searchsorted(seeds, rough))
-    return _induce(text, rising, seeds[suffix_order(names)], memory)
+    number = np.zeros(len(text), np.int64)
+    number[seeds] = np.arange(len(seeds))
+    names = _names(text, seeds, number[rough])
+    # Seeds are two bytes apart at least.
+    return _induce(text, rising, seeds[suffix_order(names, depth and depth // 2 + 1)], memory)

@@ -16,7 +16,7 @@ def test_suffixes_in_order(letters, memory):
     for n in (1, 2, 3, 50, 400):
         text = bytes(rng.choices(letters, k=n)).rstrip(b"\0").lstrip(b"\0").replace(b"\0\0", b"\0") or b"\1"
         text += b"\0"
-        found = np.concatenate(list(suffixes.suffixes_from_largest(np.frombuffer(text, np.uint8), memory)))
+        found = np.concatenate(list(suffixes.suffixes_from_largest(np.frombuffer(text, np.uint8), memory=memory)))
         if letters[0]:
             assert found.tolist() == sorted(range(len(text)), key=lambda i: text[i:], reverse=True)
         assert sorted(found.tolist()) == list(range(len(text)))
