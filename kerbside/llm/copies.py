@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from kerbside.session import shared_folder
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; its files are not allocated in advance, which would take megabytes for each of many small partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def track_digests(arrivals: DataFrame) -> DataFrame:
@@ -32,8 +35,9 @@ def run_keyed_state(spark: SparkSession, arrivals: str, schema, state: str, out:
     ``state`` holds the stream's progress and keyed state, ``out`` the changed
     digests of each batch; the latest row of a digest holds.
     """
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         stream = track_digests(spark.readStream.schema(schema).parquet(arrivals))
 
@@ -43,10 +47,11 @@ def run_keyed_state(spark: SparkSession, arrivals: str, schema, state: str, out:
         stream.writeStream.outputMode("update").option("checkpointLocation", state).trigger(availableNow=True) \
             .foreachBatch(keep_batch).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STORE)
-        else:
-            spark.conf.set(STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     columns = "digest string, n_bytes int, keep_id long, group_size long, batch int"
     changes = spark.read.schema(columns).parquet(out)
     latest = F.max_by(F.struct("keep_id", "group_size"), "batch")
