@@ -79,7 +79,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", text.alias("body")).join(shared, F.col("doc_id") == F.col("copy_id")) \
         .select("doc_id", "keep_id", "digest", "body").write.parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
-    kept = hits.where("doc_id = keep_id").dropDuplicates(["keep_id"]).select("keep_id", F.col("body").alias("kept_body"))
+    # Stored, so that the join below reads two plain tables and Spark can split the copies of one text among tasks.
+    hits.where("doc_id = keep_id").dropDuplicates(["keep_id"]).select("keep_id", F.col("body").alias("kept_body")) \
+        .write.parquet(f"{folder}/kept")
+    kept = spark.read.parquet(f"{folder}/kept")
     differ = hits.where("doc_id <> keep_id").join(kept, "keep_id").where("body <> kept_body")
     # Different texts under one digest form groups of their own, by their full text.
     own = differ.groupBy("digest", "body").agg(F.max("doc_id").alias("own_id"), F.count(F.lit(1)).alias("own_size"))

@@ -36,16 +36,16 @@ def features(text: str) -> np.ndarray:
     return counts / max(1e-9, float(np.linalg.norm(counts)))
 
 
-def separate(x: np.ndarray, y: np.ndarray, strength: float = 10.0, steps: int = 300) -> np.ndarray:
+def separate(x: np.ndarray, y: np.ndarray, strength: float = 10.0, steps: int = 150) -> np.ndarray:
     """Weights and offset of a linear support vector machine with squared hinge loss, by accelerated descent."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    w = ahead = np.zeros(x.shape[1])
+    x, y = np.hstack([x, np.ones((len(x), 1), np.float32)]), y.astype(np.float32)
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    w = ahead = np.zeros(x.shape[1], np.float32)
     rate = 1.0 / (1.0 / strength + 4.0)
     for step in range(steps):
         short = np.maximum(0, 1 - y * (x @ ahead))
         new = ahead - rate * (ahead / strength / 100 - 2 * x.T @ (share * y * short))
-        ahead, w = new + step / (step + 3) * (new - w), new
+        ahead, w = (new + step / (step + 3) * (new - w)).astype(np.float32), new
     return w
 
 
@@ -61,7 +61,8 @@ class Choice:
         names = sorted(set(labels))
         if len(names) == 1:
             return cls(names, np.zeros((1, x.shape[1] + 1)))
-        return cls(names, np.array([separate(x, np.where(labels == name, 1.0, -1.0)) for name in names]))
+        machines = [separate(x, np.where(labels == name, 1.0, -1.0)) for name in names[len(names) == 2:]]
+        return cls(names, np.array(machines if len(names) > 2 else [-machines[0], machines[0]]))
 
     def best(self, x: np.ndarray) -> tuple[str, float]:
         if len(self.labels) == 1:
