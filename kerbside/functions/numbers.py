@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
+#: Letters of forms that the cast would read (12d, 0x1p3) but that are no decimal number.
+_FOREIGN = "[dDfFxX]"
 
 
 def to_double(text: Column) -> Column:
     """The double a text holds, or null when it holds none."""
-    return text.try_cast("double")
+    return F.when(~text.rlike(_FOREIGN), text.try_cast("double"))
 
 
 def is_bad_number(text: Column) -> Column:

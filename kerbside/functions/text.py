@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW_LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -19,16 +19,15 @@ def plain_text(x: Column) -> Column:
     return F.coalesce(x.cast("string"), F.lit("null"))
 
 
-def _session_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return "UTC"
-    return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
-
-
 def utc_text(ts: Column, fmt: str = WINDOW_LABEL_FORMAT) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
-    zone = _session_zone()
-    if zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return F.date_format(ts, fmt)
-    return F.date_format(F.to_utc_timestamp(ts, zone), fmt)
+    """A timestamp as UTC wall-clock text to the second, whatever the session time zone.
+
+    The text is made from the seconds since 1970 without a zone, as a zone's
+    clock changes would shift or repeat an hour.  ``fmt`` is one of the two
+    formats above.
+    """
+    seconds = F.unix_seconds(ts)
+    text = F.substring(F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string"), 1, 19)
+    if fmt == HOUR_FOLDER_FORMAT:
+        return F.concat(F.substring(text, 1, 10), F.lit("--"), F.substring(text, 12, 2))
+    return text

@@ -16,18 +16,12 @@ from kerbside import schemas
 from kerbside.functions.numbers import finite_or_null
 from kerbside.operators import frames
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
 
 def _parsed_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     """(parse_ok, struct) for a text that should hold one JSON object."""
-    parsed = F.from_json(text, schema, JSON_OPTIONS)
-    ok = (
-        F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
-        & parsed.isNotNull()
-        & parsed[schemas.CORRUPT].isNull()
-    )
-    return ok, parsed
+    parsed = frames.parse_object(text, schema)
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & frames.is_whole(parsed), parsed["value"]
 
 
 def unwrap_envelopes(envelopes: DataFrame, id_col: str = "envelope_id", body_col: str = "body") -> DataFrame:
@@ -35,9 +29,9 @@ def unwrap_envelopes(envelopes: DataFrame, id_col: str = "envelope_id", body_col
 
     A payload sent as a JSON object comes back as that object's JSON text.
     """
-    tmp = envelopes.withColumn("_env", F.from_json(F.col(body_col), schemas.ENVELOPE, JSON_OPTIONS))
-    env = F.col("_env")
-    ok = F.coalesce(F.col(body_col).rlike(r"^\s*\{"), F.lit(False)) & env.isNotNull() & env[schemas.CORRUPT].isNull()
+    tmp = envelopes.withColumn("_env", frames.parse_object(F.col(body_col), schemas.ENVELOPE))
+    env = F.col("_env")["value"]
+    ok = F.coalesce(F.col(body_col).rlike(r"^\s*\{"), F.lit(False)) & frames.is_whole(F.col("_env"))
     return tmp.select(
         F.col(id_col),
         ok.alias("parse_ok"),

@@ -33,7 +33,17 @@ from kerbside.functions.numbers import (
     to_int,
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false"}
+
+
+def parse_object(text: Column, schema) -> Column:
+    """Parse a text that should hold one JSON object and nothing else; see ``is_whole``."""
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), schemas.whole_text(schema), JSON_OPTIONS)
+
+
+def is_whole(parsed: Column) -> Column:
+    """Whether ``parse_object`` read the text to its end."""
+    return F.coalesce(parsed[schemas.CORRUPT].isNull() & parsed["value"].isNotNull() & (parsed["end"] == 1), F.lit(False))
 
 
 def _is_object_text(text: Column) -> Column:
@@ -99,22 +109,14 @@ def parse_frames(raw: DataFrame, text_col: str = "value") -> DataFrame:
     numbers.
     """
     text = F.col(text_col)
-    with_fast = raw.withColumn("_fast", F.from_json(text, schemas.FRAME_WITH_CORRUPT, JSON_OPTIONS))
-    fast = F.col("_fast")
-    fast_ok = fast.isNotNull() & fast[schemas.CORRUPT].isNull()
+    with_fast = raw.withColumn("_fast", parse_object(text, schemas.FRAME))
+    fast, fast_ok = F.col("_fast")["value"], is_whole(F.col("_fast"))
     looks_object = F.coalesce(_is_object_text(text), F.lit(False))
-    with_slow = with_fast.withColumn(
-        "_shallow",
-        F.when(~fast_ok & looks_object, F.from_json(text, schemas.FRAME_SHALLOW, JSON_OPTIONS)),
-    )
-    shallow = F.col("_shallow")
-    slow_ok = shallow.isNotNull() & shallow[schemas.CORRUPT].isNull()
-    fast_frame = F.struct(
-        fast["version"].alias("version"), fast["time"].alias("time"), fast["device_data"].alias("device_data")
-    )
-    parse_ok = looks_object & (fast_ok | F.coalesce(slow_ok, F.lit(False)))
+    with_slow = with_fast.withColumn("_shallow", F.when(~fast_ok & looks_object, parse_object(text, schemas.FRAME_SHALLOW)))
+    shallow, slow_ok = F.col("_shallow")["value"], is_whole(F.col("_shallow"))
+    parse_ok = looks_object & (fast_ok | slow_ok)
     frame = (
-        F.when(looks_object & fast_ok, fast_frame)
+        F.when(looks_object & fast_ok, fast)
         .when(looks_object & slow_ok, _frame_level_by_level(shallow))
     )
     return with_slow.withColumn("parse_ok", parse_ok).withColumn("frame", frame).drop("_fast", "_shallow")

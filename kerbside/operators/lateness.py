@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import utc_text
 from kerbside.operators import frames, metrics
 from kerbside.operators import zones as zone_ops
+from kerbside.session import materialized
 
 
 def max_before(df: DataFrame, order_cols, value_col: str, out_col: str = "seen_max",
@@ -25,7 +26,8 @@ def max_before(df: DataFrame, order_cols, value_col: str, out_col: str = "seen_m
     """Add the maximum of ``value_col`` over all rows strictly before each row in ``order_cols`` order."""
     order = [F.col(c) for c in order_cols]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Stored, as a range sampled anew for each branch could differ between them.
+    ranged = materialized(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value_col).over(before))
     per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
@@ -52,9 +54,9 @@ def late_observations(raw: DataFrame, zones: DataFrame, delay_ms: int = 2000, id
     )
     per_record = obs.groupBy(arrival_col, id_col).agg(F.max("time_ms").alias("record_max"))
     seen = max_before(per_record, [arrival_col, id_col], "record_max").select(id_col, "seen_max")
-    tagged = zone_ops.tag_zones(obs, zones)
-    windowed = metrics.in_windows(tagged, "event_time", settings)
-    judged = windowed.join(seen, id_col)
+    # A window ends after its observations, so only these can be late for one.
+    behind = obs.join(seen, id_col).filter(F.col("seen_max") >= F.col("time_ms") + F.lit(delay_ms))
+    judged = metrics.in_windows(zone_ops.tag_zones(behind, zones), "event_time", settings)
     closed = F.col("seen_max") >= F.unix_millis(F.col("window_end")) + F.lit(delay_ms)
     return judged.filter(closed).select(
         id_col, "device_pos", "object_pos", "zone_id",

@@ -102,9 +102,21 @@ def vehicle_dwell(cells: DataFrame) -> DataFrame:
     )
 
 
+def dwell_of(tagged: DataFrame, time_col: str = "event_time", settings: MetricSettings = DEFAULT) -> DataFrame:
+    """``vehicle_dwell`` straight from zone-matched observations, for metrics that need no stop bins."""
+    windowed = in_windows(tagged, time_col, settings)
+    return windowed.groupBy(*ZONE_KEYS, "vehicle_id").agg(
+        (F.max("time_ms") - F.min("time_ms")).alias("dwell_ms"), F.count(F.lit(1)).alias("sightings"))
+
+
 def zone_window_stats(cells: DataFrame) -> DataFrame:
     """Per zone and window: V vehicles, N observations and dwell max, min and sum."""
-    return vehicle_dwell(cells).groupBy(*ZONE_KEYS).agg(
+    return stats_from_dwell(vehicle_dwell(cells))
+
+
+def stats_from_dwell(dwell: DataFrame) -> DataFrame:
+    """``zone_window_stats`` from one row per zone, window and vehicle."""
+    return dwell.groupBy(*ZONE_KEYS).agg(
         F.count(F.lit(1)).alias("V"),
         F.sum("sightings").alias("N"),
         F.max("dwell_ms").alias("max_dwell"),

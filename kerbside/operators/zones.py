@@ -5,9 +5,8 @@ they overlap, so matching is a theta join: an observation gets one row per zone
 that contains it.  To keep the join an equi-join at any number of zones, each
 zone's bounding box is cut into grid cells of ``cell_deg`` degrees and each
 observation looks up only the cell it lies in; the exact even-odd test runs on
-those few candidates.  The cell table is broadcast when its row count is under
-``broadcast_limit`` (checked with a count over the small zone table); beyond
-that the join shuffles on the cell key and AQE splits hot cells.
+those few candidates.  Spark broadcasts the cell table while its size in bytes allows;
+beyond that the join shuffles on the cell key and AQE splits hot cells.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from kerbside.functions.geometry import (
 )
 
 DEFAULT_CELL_DEG = 0.002
-DEFAULT_BROADCAST_LIMIT = 2_000_000
 
 
 def prepare_zones(zones: DataFrame) -> DataFrame:
@@ -61,23 +59,14 @@ def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     )
 
 
-def _maybe_broadcast(cells: DataFrame, broadcast_limit: int | None) -> DataFrame:
-    if broadcast_limit is None:
-        return cells
-    if cells.count() <= broadcast_limit:
-        return F.broadcast(cells)
-    return cells
-
-
-def tag_zones(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-              broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def tag_zones(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Every (observation, containing zone) pair, with the zone's attributes.
 
     Adds zone_id, kind, road_id, lane_id and the queue anchor (anchor_x,
     anchor_y) to the observation columns.  Observations in no zone, or with
     no position, give no row.
     """
-    cells = _maybe_broadcast(zone_cells(zones, cell_deg), broadcast_limit)
+    cells = zone_cells(zones, cell_deg)
     keyed = obs.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns(
         {"cell_x": _cell(F.col("lon"), cell_deg), "cell_y": _cell(F.col("lat"), cell_deg)}
     )
@@ -113,8 +102,7 @@ def stopped(speed: Column) -> Column:
     return F.coalesce((speed > F.lit(-1.0)) & (speed < F.lit(1.0)), F.lit(False))
 
 
-def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                 broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Each observation with the smallest containing lane's lane_id and road_id, else 0.
 
     Lane ids compare as SQL ``min`` does: a lane listed without an id is taken
@@ -135,7 +123,6 @@ def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CEL
             ).alias("_lanes")
         )
     )
-    candidates = _maybe_broadcast(candidates, broadcast_limit)
     lon, lat = F.col("lon"), F.col("lat")
     keyed = obs.withColumns({"cell_x": _cell(lon, cell_deg), "cell_y": _cell(lat, cell_deg)})
     joined = keyed.join(candidates, ["cell_x", "cell_y"], "left")

@@ -9,6 +9,8 @@ cells (Spark reuses the shuffle that builds them).
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,9 @@ def report_from_tagged(tagged: DataFrame, volume_kinds, detail_kinds, queue_kind
     window_kinds = sorted(set(volume_kinds) | set(detail_kinds))
     needed = [id_col, "device_pos", "zone_id", "kind", "road_id", "time", "time_ms", time_col, "vehicle_id",
               "speed", "queue_m", "stop_m"]
-    matched = metrics.materialized(tagged.select(*dict.fromkeys(needed)))
+    matched = tagged.select(*dict.fromkeys(needed))
+    if window_kinds and queue_kinds:
+        matched = metrics.materialized(matched)
     parts = []
     if window_kinds:
         cells = metrics.metric_cells(matched.filter(F.col("kind").isin(window_kinds)), time_col, settings)
@@ -114,6 +118,7 @@ def lane_report(frame_records: DataFrame, zone_table: DataFrame) -> DataFrame:
     return report_from_tagged(tagged, ["lane"], ["lane"], ["lane"])
 
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ALL_KINDS = ("intersection", "road", "lane")
 DETAIL_KINDS = ("road", "lane")
 
@@ -128,21 +133,30 @@ def in_range(report: DataFrame, start_ms: int | None, end_ms: int | None) -> Dat
     """Rows whose window start (window rows) or frame time (queue rows) lies in [start, end)."""
     if start_ms is None and end_ms is None:
         return report
-    window_start_ms = F.unix_millis(F.to_timestamp(F.col("startTime"), "yyyy-MM-dd HH:mm:ss"))
+    label = lambda ms: f"{EPOCH + timedelta(seconds=-(-ms // 1000)):%Y-%m-%d %H:%M:%S}"
     queue_ms = F.col("timestamp").try_cast("bigint")
-    t = F.when(F.col("metric") == "queue", queue_ms).otherwise(window_start_ms)
-    cond = F.lit(True)
+    is_queue, cond = F.col("metric") == "queue", F.lit(True)
+    # Window labels are UTC text of whole seconds, so they compare like the times they stand for.
     if start_ms is not None:
-        cond = cond & (t >= F.lit(start_ms))
+        cond = cond & F.when(is_queue, queue_ms >= start_ms).otherwise(F.col("startTime") >= label(start_ms))
     if end_ms is not None:
-        cond = cond & (t < F.lit(end_ms))
+        cond = cond & F.when(is_queue, queue_ms < end_ms).otherwise(F.col("startTime") < label(end_ms))
     return report.filter(cond)
 
 
 def metric_backfill(frame_records: DataFrame, zone_table: DataFrame, start_ms: int | None = None,
                     end_ms: int | None = None) -> DataFrame:
-    """All zone metrics recomputed over stored frames, restricted to [start, end)."""
-    return in_range(all_zone_report(frame_records, zone_table), start_ms, end_ms)
+    """All zone metrics recomputed over stored frames, restricted to [start, end).
+
+    Only observations that a window of that range can hold are matched to zones.
+    """
+    tagged = zone_inputs(frame_records, zone_table)
+    if start_ms is not None:
+        tagged = tagged.filter(F.col("time_ms") >= start_ms)
+    if end_ms is not None:
+        window_end = F.lit(EPOCH).cast("timestamp") + F.expr(f"INTERVAL {metrics.DEFAULT.size}")
+        tagged = tagged.filter(F.col("time_ms") < F.lit(end_ms) + F.unix_millis(window_end))
+    return in_range(report_from_tagged(tagged, ALL_KINDS, DETAIL_KINDS, DETAIL_KINDS), start_ms, end_ms)
 
 
 def monitor_compat(frame_records: DataFrame, zone_table: DataFrame) -> DataFrame:

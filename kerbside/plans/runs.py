@@ -105,15 +105,14 @@ def stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- metrics
 
 
-def _cells(spark: SparkSession, data_dir: str, swapped: bool = False, reused: bool = True) -> DataFrame:
-    """Metric cells; checkpointed when several branches of the query read them."""
+def _cells(spark: SparkSession, data_dir: str, swapped: bool = False) -> DataFrame:
+    """Metric cells, checkpointed as several branches of the query read them."""
     tagged = zone_ops.with_distances(_tagged(spark, data_dir), swapped=swapped)
-    cells = metrics.metric_cells(tagged)
-    return metrics.materialized(cells) if reused else cells
+    return metrics.materialized(metrics.metric_cells(tagged))
 
 
 def traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.volume_from_stats(metrics.zone_window_stats(_cells(spark, data_dir, reused=False)))
+    return metrics.volume_from_stats(metrics.stats_from_dwell(metrics.dwell_of(_tagged(spark, data_dir))))
 
 
 def traffic_volume_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +121,12 @@ def traffic_volume_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    dwell = metrics.with_labels(metrics.vehicle_dwell(_cells(spark, data_dir, reused=False)))
+    dwell = metrics.with_labels(metrics.dwell_of(_tagged(spark, data_dir)))
     return dwell.select("zone_id", "startTime", "endTime", "vehicle_id", "dwell_ms", "sightings")
 
 
 def stop_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.delay_from_stats(metrics.zone_window_stats(_cells(spark, data_dir, reused=False)))
+    return metrics.delay_from_stats(metrics.stats_from_dwell(metrics.dwell_of(_tagged(spark, data_dir))))
 
 
 def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,13 +222,15 @@ def queue_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.observation_rows(tables.queue_log(spark, data_dir), text_col="body")
 
 
-def _queue_rows(spark: SparkSession, data_dir: str, with_lanes: bool) -> DataFrame:
-    obs = queue_observations(spark, data_dir)
+def _queue_rows(spark: SparkSession, data_dir: str, with_lanes: bool, reused: bool = True) -> DataFrame:
+    """Observations per arrival window, without the frame text; checkpointed when several branches read them."""
+    obs = queue_observations(spark, data_dir).drop("body")
     if with_lanes:
         obs = zone_ops.assign_lanes(obs, tables.zones(spark, data_dir))
     else:
         obs = obs.withColumns({"lane_id": F.lit(0).cast("bigint"), "road_id": F.lit(0).cast("bigint")})
-    return metrics.materialized(tracks.in_arrival_windows(obs))
+    rows = tracks.in_arrival_windows(obs)
+    return metrics.materialized(rows) if reused else rows
 
 
 def _speed_out(df: DataFrame) -> DataFrame:
@@ -256,17 +257,17 @@ def export_speed_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_delay_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _queue_rows(spark, data_dir, with_lanes=True)
+    rows = _queue_rows(spark, data_dir, with_lanes=True, reused=False)
     return metrics.delay_by_key(rows, ["lane_id", "window_start", "window_end"])
 
 
 def stop_delay_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _queue_rows(spark, data_dir, with_lanes=True)
+    rows = _queue_rows(spark, data_dir, with_lanes=True, reused=False)
     return metrics.delay_by_key(rows, ["road_id", "window_start", "window_end"])
 
 
 def ordered_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.ordered_tracks(_queue_rows(spark, data_dir, with_lanes=True))
+    return tracks.ordered_tracks(_queue_rows(spark, data_dir, with_lanes=True, reused=False))
 
 
 def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,14 @@ FRAME = T.StructType(
     ]
 )
 
-FRAME_WITH_CORRUPT = T.StructType(FRAME.fields + [T.StructField(CORRUPT, S)])
+
+
+def whole_text(schema: T.StructType) -> T.StructType:
+    """Schema of a text put between two fields, so that anything behind its first JSON value breaks the record."""
+    inner = T.StructType([f for f in schema.fields if f.name != CORRUPT])
+    return T.StructType([T.StructField("value", inner), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, S)])
+
+
 
 # Level-by-level schemas, used only for records the typed parse rejects:
 # every container is kept as raw text so one bad container cannot spoil the

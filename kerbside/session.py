@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Set by local sessions only: a cluster never shuffles the raw feed before decoding it.
+SPREAD_SCANS = "spark.kerbside.spreadScans"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,7 +25,7 @@ DEFAULTS = {
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kerbside") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in DEFAULTS.items():
+    for key, value in (DEFAULTS | {SPREAD_SCANS: "true"}).items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
@@ -35,12 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting names shared storage every executor can reach.
-    Only when it is unset (a local run) is a fresh folder created and recorded
-    in the session, so later calls agree.
+    Only in a local session that leaves it unset is a fresh folder created and
+    recorded, so later calls agree; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="kerbside-ckpt-")
         spark.sparkContext.setCheckpointDir(root)

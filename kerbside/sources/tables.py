@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.session import SPREAD_SCANS
+
 TABLES = ("frame_log", "queue_log", "envelope_log", "record_log", "zones")
 
 
@@ -18,12 +20,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+    """Spread a scan over the cores of a local session when it yields fewer splits than there are cores.
 
     Decoding JSON is the costliest step and runs where the rows are read; a
-    table stored as a few large row groups would otherwise decode in a few
-    tasks.  Scans of large tables already have many splits and are left as
-    they are, so no shuffle is added at scale.
+    small table stored as one row group would otherwise decode in one task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -37,8 +37,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed feed table (JSON text to decode), spread over the cores."""
-    return spread(read_table(spark, data_dir, name))
+    """Read a landed feed table (JSON text to decode); sessions with ``SPREAD_SCANS`` set spread it over their cores."""
+    table = read_table(spark, data_dir, name)
+    return spread(table) if spark.conf.get(SPREAD_SCANS, "false") == "true" else table
 
 
 def frame_log(spark: SparkSession, data_dir: str) -> DataFrame:

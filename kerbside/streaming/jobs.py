@@ -10,7 +10,9 @@ only their own batch's partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,15 +81,19 @@ def start_quarantine(records: DataFrame, folder: str, checkpoint: str, text_col:
     return _with_trigger(writer, trigger).start()
 
 
-def start_feed_tap(records: DataFrame, text_col: str = "value", rows_per_batch: int = 1_000_000) -> StreamingQuery:
-    """Print each record's text to the console, untruncated."""
-    return (
-        records.select(F.col(text_col).alias("value"))
-        .writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows_per_batch))
-        .start()
-    )
+def start_feed_tap(records: DataFrame, text_col: str = "value", copy: str | None = None) -> StreamingQuery:
+    """Print each record's text, whole, where its partition lies; ``copy`` names a folder that keeps the printed rows."""
+
+    def print_rows(rows: Iterator[Row]) -> None:
+        for row in rows:
+            print(row["value"])
+
+    def tap(batch: DataFrame, batch_id: int) -> None:
+        batch.foreachPartition(print_rows)
+        if copy:
+            batch.write.mode("overwrite").parquet(f"{copy}/batch={batch_id}")
+
+    return records.select(F.col(text_col).alias("value")).writeStream.foreachBatch(tap).start()
 
 
 def start_copy(records: DataFrame, folder: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

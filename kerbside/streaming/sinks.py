@@ -8,6 +8,7 @@ to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +35,12 @@ def metric_table_path(root: str, metric: str) -> str:
 
 def read_metric_table(spark: SparkSession, root: str, metric: str) -> DataFrame:
     """One metric table with its own columns plus query_id and batch_id; empty before any write."""
-    import os
-
-    path = metric_table_path(root, metric)
-    if "://" not in path and not os.path.exists(path):
+    try:
+        df = spark.read.schema(_stored_schema()).parquet(metric_table_path(root, metric))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], _stored_schema())
-    else:
-        df = spark.read.schema(_stored_schema()).parquet(path)
     return df.select(*METRIC_TABLE_COLUMNS[metric], "query_id", "batch_id")
 
 

@@ -4,7 +4,7 @@ import os
 
 from kerbside.plans import runs
 
-FULL_DECODE = "from_json(StructField(version,StringType,true), StructField(time,StringType,true), " \
+FULL_DECODE = "from_json(StructField(value,StructType(StructField(version,StringType,true),StructField(time,StringType,true)," \
               "StructField(device_data,ArrayType"
 
 
