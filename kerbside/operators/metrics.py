@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import integer_text_value
 from kerbside.functions.text import utc_text
 from kerbside.session import materialized
 from kerbside.operators.zones import stopped
@@ -229,6 +230,21 @@ def queue_length(tagged: DataFrame, id_col: str = "record_id") -> DataFrame:
     )
 
 
+def occupancy(tagged: DataFrame, minutes: str = "60 seconds") -> DataFrame:
+    """Distinct vehicles and observations per zone and tumbling window; a null id counts as one vehicle."""
+    stats = stats_from_dwell(dwell_of(tagged, settings=MetricSettings(size=minutes, slide=minutes)))
+    return with_labels(stats).select("zone_id", "startTime", "endTime", F.col("V").cast("int").alias("carCount"),
+                                     F.col("N").alias("observations"), F.col("road_id").alias("roadId"))
+
+
+def queue_by_window(queues: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
+    """The longest of ``queue_length``'s rows per zone and sliding window of frame time."""
+    timed = queues.withColumn("event_time", F.timestamp_millis(integer_text_value(F.col("timestamp"))))
+    longest = in_windows(timed, "event_time", settings).groupBy("zone_id", "roadId", "window_start", "window_end") \
+        .agg(F.max("queueLength").alias("queueLength"))
+    return with_labels(longest).select("zone_id", "startTime", "endTime", "queueLength", "roadId")
+
+
 def delay_by_key(rows: DataFrame, keys, settings: MetricSettings = DEFAULT) -> DataFrame:
     """Stop delay per arbitrary grouping keys (for example lane and arrival window).
 

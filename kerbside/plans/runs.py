@@ -148,6 +148,14 @@ def zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.zone_metrics_from_cells(_cells(spark, data_dir))
 
 
+def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.occupancy(_tagged(spark, data_dir))
+
+
+def queue_length_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.queue_by_window(_queue(spark, data_dir, compat=False))
+
+
 def _queue(spark: SparkSession, data_dir: str, compat: bool) -> DataFrame:
     zone_table = tables.zones(spark, data_dir).filter(F.col("kind").isin("road", "lane"))
     tagged = zone_ops.tag_zones(_obs(spark, data_dir, compat), zone_table)
