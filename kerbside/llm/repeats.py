@@ -62,8 +62,6 @@ class Pieces:
         again = np.zeros(len(first), bool)
         again[1:] = (content[order][1:] == content[order][:-1]) & (sizes[order][1:] == sizes[order][:-1])
         leader = order[np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))] if len(order) else order
-        self.again = np.zeros(len(first), bool)
-        self.again[order] = again
         self.later = np.zeros(len(first), bool)
         self.later[order] = (self.ids[order] != self.ids[leader]) | (self.places[order] != self.places[leader])
 
@@ -112,7 +110,7 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def send_pieces(texts: Texts, answers: list[bytes]) -> Message:
         pieces = Pieces(texts, length)
         dealt = chunks.deal(pieces.keys, parts)
-        going = np.flatnonzero(~pieces.again & np.isin(dealt, chunks.told(answers)))
+        going = np.flatnonzero(~pieces.later & np.isin(dealt, chunks.told(answers)))
         part = dealt[going] >> np.uint64(24)
         order = np.argsort(part, kind="stable")
         going, part = going[order], part[order]
@@ -136,10 +134,21 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             source.append(np.full(columns.shape[1], i))
             bodies.append(np.frombuffer(zstandard.ZstdDecompressor().decompress(message[head:]), np.uint8))
         first, sizes, ids, places, source = (np.concatenate(x) for x in (first, sizes, ids, places, source))
+        # Of equal pieces only the first one is sorted; the later ones repeat it as a whole.
+        body, ends = np.concatenate(bodies), np.cumsum(sizes)
+        data, kinds = body.tobytes(), {}
+        kind = np.array([kinds.setdefault(data[a:b], len(kinds)) for a, b in zip((ends - sizes).tolist(), ends.tolist())], np.int64)
+        order = np.lexsort((places, ids, kind))
+        new = np.diff(kind[order], prepend=-1) != 0
+        leader = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        later = np.zeros(len(sizes), bool)
+        later[order] = (ids[order] != ids[leader]) | (places[order] != places[leader])
+        copied = first[later], (first + sizes - length + 1)[later], source[later]
+        body = body[np.repeat(~later, sizes)]
+        first, sizes, ids, places, source = (x[~later] for x in (first, sizes, ids, places, source))
         # Byte 0 ends every piece; a 0 of the texts becomes 255, which UTF-8 never uses.
         starts = np.cumsum(sizes + 1) - sizes - 1
         text = np.zeros(int((sizes + 1).sum()), np.uint8)
-        body = np.concatenate(bodies)
         text[np.arange(len(body)) + np.repeat(np.arange(len(sizes)), sizes)] = np.where(body == 0, 255, body)
         whole = chunks.covered(starts, starts + sizes - length + 1, len(text))
         again = np.zeros(len(text), bool)
@@ -154,7 +163,10 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         opened, closed = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
         piece = np.searchsorted(starts, opened, side="right") - 1
         opened, closed = (x - starts[piece] + first[piece] for x in (opened, closed))
-        ends = np.searchsorted(source[piece], np.arange(len(messages) + 1))
+        opened, closed, source = (np.concatenate(x) for x in zip((opened, closed, source[piece]), copied))
+        order = np.argsort(source, kind="stable")
+        opened, closed = opened[order], closed[order]
+        ends = np.searchsorted(source[order], np.arange(len(messages) + 1))
         return [chunks.squeeze(np.concatenate([opened[a:b], closed[a:b]])) if b > a else None for a, b in zip(ends, ends[1:])]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
