@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbside.functions.text import HOUR_FOLDER_FORMAT, utc_text
 from kerbside.operators import exports, frames, metrics, tracks
 from kerbside.operators import zones as zone_ops
 from kerbside.plans import reports
-from kerbside.streaming import pipelines, sinks
+from kerbside.streaming import arrivals, pipelines, revisions, sinks
 
 ARCHIVE_TRIGGER = "1 minute"
 
@@ -173,76 +174,81 @@ def start_export_job(deliveries: DataFrame, out_root: str, checkpoint: str, boot
     return _with_trigger(writer, trigger).start()
 
 
-SPEED_ROW_COLUMNS = ("delivery_id", "device_pos", "object_pos", "time_ms", "received_at", "vehicle_id",
-                     "lon", "lat", "speed", "hdq", "pitch")
+SPEED_OUTPUT_SCHEMA = ("delivery_id bigint, device_pos int, object_pos int, window_start timestamp, lane_id bigint, "
+                       "road_id bigint, time bigint, id string, speed double, delta_speed double, value string")
 
 
-def speed_rows_stream(deliveries: DataFrame, text_col: str = "body", arrival_col: str = "received_at",
-                      size: str = tracks.ARRIVAL_SIZE, slide: str = tracks.ARRIVAL_SLIDE,
-                      lanes: DataFrame | None = None) -> DataFrame:
-    """Track rows held per arrival window until it closes, then emitted once.
+def read_speed_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """What ``start_speed_job`` has found so far: one row per observation and arrival window."""
+    return arrivals.read_windows(spark, f"{out_root}/speed", StructType.fromDDL(SPEED_OUTPUT_SCHEMA))
 
-    The watermark is on arrival time with no delay, so no row is ever late
-    when deliveries arrive in order; rows landed twice are kept as a copy count.
+
+def start_speed_job(deliveries: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None,
+                    topic: str = "track_speed", text_col: str = "body", lanes: DataFrame | None = None,
+                    trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
+    """Queue job: speed change per arrival window, and per lane if ``lanes`` is given, published as JSON.
+
+    A delivery counts in both its windows however late it lands: the windows it
+    falls in are worked out again, and the rows that are new or have changed are
+    published.  Under ``out_root``: ``arrivals`` (the windows' observations),
+    ``speed`` (see ``read_speed_table``) and, without a broker, ``topics``.
     """
-    marked = deliveries.withWatermark(arrival_col, "0 seconds")
-    obs = frames.observation_rows(marked, text_col)
-    if lanes is not None:
-        obs = zone_ops.assign_lanes(obs, lanes)
-    else:
-        obs = obs.withColumns({"lane_id": F.lit(0).cast("bigint"), "road_id": F.lit(0).cast("bigint")})
-    windowed = obs.withColumn("window", F.window(F.col(arrival_col), size, slide))
-    keys = ["lane_id", "window", "delivery_id", "device_pos", "object_pos"]
-    held = windowed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in SPEED_ROW_COLUMNS if c not in keys],
-        F.first("road_id").alias("road_id"),
-    )
-    return held.select(
-        *[c for c in keys if c != "window"],
-        F.col("window")["start"].alias("window_start"),
-        F.col("window")["end"].alias("window_end"),
-        *[c for c in SPEED_ROW_COLUMNS if c not in keys], "road_id", "copies",
-    )
+    schema = StructType.fromDDL(SPEED_OUTPUT_SCHEMA)
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows, hours = arrivals.whole_windows(
+            arrivals.arrival_rows(batch, lanes, text_col), f"{out_root}/arrivals", batch_id)
+        if not hours:
+            return
+        speed = metrics.materialized(tracks.speed_delta(rows).withColumns(
+            {"time": F.col("time_ms"), "id": F.col("vehicle_id"), "value": exports.speed_json()}).select(*schema.names))
+        arrivals.write_windows(speed, f"{out_root}/speed", batch_id)
+        known = arrivals.read_windows(batch.sparkSession, f"{out_root}/speed", schema, hours, before=batch_id)
+        messages = speed.exceptAll(known).select(F.lit(topic).alias("topic"), "value")
+        _publish(messages, bootstrap_servers, None if bootstrap_servers else f"{out_root}/topics", batch_id)
 
-SPEED_OUTPUT_COLUMNS = ("delivery_id", "device_pos", "object_pos", "window_start", "lane_id", "road_id",
-                        "time", "id", "speed", "delta_speed", "value")
+    writer = deliveries.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()
 
 
-def finish_speed_rows(closed: DataFrame) -> DataFrame:
-    """Speed change and output JSON for the rows of closed windows (copies restored)."""
-    rows = closed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy", "copies")
-    enriched = tracks.speed_delta(rows)
-    return enriched.withColumns(
-        {"time": F.col("time_ms"), "id": F.col("vehicle_id"), "value": exports.speed_json()}
-    ).select(*SPEED_OUTPUT_COLUMNS)
+LANE_DELAY_SCHEMA = ("lane_id bigint, window_start timestamp, window_end timestamp, maxDelay double, minDelay double, "
+                     "avgDelay double")
 
 
-def start_speed_job(deliveries: DataFrame, out_root: str, checkpoint: str, bootstrap_servers: str | None = None,
-                    topic: str = "track_speed", text_col: str = "body", arrival_col: str = "received_at",
-                    trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
-    """Queue job: speed change per arrival window, published as JSON.
+def read_lane_delays(spark: SparkSession, out_root: str) -> DataFrame:
+    """What ``start_lane_delay_job`` has found so far: one row per lane and arrival window."""
+    return arrivals.read_windows(spark, f"{out_root}/delay", StructType.fromDDL(LANE_DELAY_SCHEMA))
 
-    Under ``out_root``: ``speed`` (all output rows, per batch) and, without a
-    broker, ``topics``.
-    """
-    held = speed_rows_stream(deliveries, text_col, arrival_col)
+
+def start_lane_delay_job(deliveries: DataFrame, lanes: DataFrame, out_root: str, checkpoint: str,
+                         text_col: str = "body", trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
+    """Queue job: stop delay per lane and arrival window; a late delivery revises the windows it falls in."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        closed = metrics.materialized(batch)
-        if closed.isEmpty():
-            return
-        out = finish_speed_rows(closed).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).persist()
-        try:
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                f"{out_root}/speed")
-            messages = out.select(F.lit(topic).alias("topic"), "value")
-            _publish(messages, bootstrap_servers, None if bootstrap_servers else f"{out_root}/topics", batch_id)
-        finally:
-            out.unpersist()
+        sightings = arrivals.lane_sightings(arrivals.arrival_rows(batch, lanes, text_col))
+        rows, hours = arrivals.whole_windows(sightings, f"{out_root}/sightings", batch_id)
+        if hours:
+            delays = metrics.delay_by_key(rows, ["lane_id", "window_start", "window_end"])
+            arrivals.write_windows(delays, f"{out_root}/delay", batch_id)
+
+    writer = deliveries.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()
+
+
+REVISION_WINDOW = {"size": "60 seconds", "slide": "30 seconds", "delay": pipelines.WATERMARK, "lateness": "60 seconds"}
+
 
-    writer = held.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
+def start_revised_counts(records: DataFrame, zones: DataFrame, folder: str, checkpoint: str, text_col: str = "value",
+                         trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
+    """Observation counts per zone and window, published as a window closes and again as late rows revise it."""
+    counts = revisions.revised_counts(
+        frames.observation_rows(records, text_col), "zone_id", "event_time", **REVISION_WINDOW,
+        match=lambda obs: zone_ops.tag_zones(obs, zones))
+    rows = counts.select(
+        F.col("key").alias("zone_id"), utc_text(F.col("window_start")).alias("startTime"),
+        utc_text(F.col("window_end")).alias("endTime"), "revision", utc_text(F.col("fired_at")).alias("emitted_at"),
+        "count", "tag")
+    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
 
 

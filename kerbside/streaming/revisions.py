@@ -3,27 +3,28 @@
 Rows are counted per key and sliding event-time window.  A window fires its
 ``first`` count once the watermark (max event time less ``delay``) passes its
 end; rows arriving after that but within ``lateness`` revise it, each revision
-emitted as ``updated`` with the new count; after end + lateness the window's
-state is dropped and later rows are ignored.
+emitted as ``updated`` with the new count; after end + lateness later rows are
+ignored.
 
 Spark drops rows older than its own watermark before a stateful function sees
 them, so the stream's watermark is set ``size + lateness`` further back than
 ``delay``, and both firing points are shifted by the same amount into Spark's
-watermark terms.  State is one small row per key and open window.
+watermark terms.  State is one small row per key and window; it stays until
+Spark itself drops the window's rows, so a window never starts anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUTPUT_SCHEMA = ("key string, window_start timestamp, window_end timestamp, count bigint, tag string, "
-                 "fired_at timestamp")
-STATE_SCHEMA = "count long, fired boolean"
+OUTPUT_SCHEMA = ("key string, window_start timestamp, window_end timestamp, revision int, count bigint, "
+                 "tag string, fired_at timestamp")
+STATE_SCHEMA = "count long, revision int"
 
 
 def _seconds(interval: str) -> int:
@@ -33,14 +34,18 @@ def _seconds(interval: str) -> int:
 
 
 def revised_counts(rows: DataFrame, key_col: str, time_col: str, size: str = "60 seconds",
-                   slide: str = "30 seconds", delay: str = "2 seconds", lateness: str = "10 seconds") -> DataFrame:
-    """Streaming (key, window, count, tag, fired_at) rows: ``first`` then ``updated`` revisions."""
+                   slide: str = "30 seconds", delay: str = "2 seconds", lateness: str = "10 seconds",
+                   match: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Streaming (key, window, revision, count, tag, fired_at) rows: ``first`` (revision 0), then ``updated`` ones.
+
+    All rows advance the time; ``match`` then turns them into the rows to count.
+    """
     size_ms = _seconds(size) * 1000
     lateness_ms = _seconds(lateness) * 1000
     shift_ms = size_ms + lateness_ms
     spark_delay = f"{_seconds(delay) + _seconds(size) + _seconds(lateness)} seconds"
     windowed = (
-        rows.withWatermark(time_col, spark_delay)
+        match(rows.withWatermark(time_col, spark_delay))
         .withColumn("_w", F.window(F.col(time_col), size, slide))
         .select(
             F.col(key_col).cast("string").alias("key"),
@@ -54,42 +59,25 @@ def revised_counts(rows: DataFrame, key_col: str, time_col: str, size: str = "60
         key, start, end = group
         start_ms = int(pd.Timestamp(start).value // 1_000_000)
         end_ms = int(pd.Timestamp(end).value // 1_000_000)
-        # Firing points in the stream's watermark terms; a timeout fires once the
-        # watermark is past its timestamp, hence the 1 ms.
-        first_at = end_ms - shift_ms - 1
-        expire_at = start_ms - 1
-        now = pd.Timestamp.now(tz="UTC").tz_localize(None)
-
-        def emit(count: int, tag: str) -> pd.DataFrame:
-            return pd.DataFrame({"key": [key], "window_start": [start], "window_end": [end], "count": [count],
-                                 "tag": [tag], "fired_at": [now]})
-
-        if state.hasTimedOut:
-            count, fired = state.get
-            if not fired:
-                yield emit(count, "first")
-                if state.getCurrentWatermarkMs() < expire_at:
-                    state.update((count, True))
-                    state.setTimeoutTimestamp(expire_at)
-                else:
-                    state.remove()
-            else:
-                state.remove()
-            return
-        new = sum(len(b) for b in batches)
-        count, fired = state.get if state.exists else (0, False)
-        count += new
+        # Points of the stream's watermark; a timeout fires once the watermark is
+        # past its timestamp, hence the 1 ms.
+        first_at, expire_at, forget_at = end_ms - shift_ms - 1, start_ms - 1, end_ms - 1
         watermark = state.getCurrentWatermarkMs()
-        if fired:
-            yield emit(count, "updated")
-        elif watermark > first_at:
-            yield emit(count, "first")
-            fired = True
-        if watermark > expire_at and fired:
-            state.remove()
+        count, revision = state.get if state.exists else (0, -1)
+        new = 0 if state.hasTimedOut else sum(len(b) for b in batches)
+        if revision < 0 and watermark > first_at or revision >= 0 and new and watermark <= expire_at:
+            count, revision = count + new, revision + 1
+            yield pd.DataFrame({
+                "key": [key], "window_start": [start], "window_end": [end], "revision": [revision], "count": [count],
+                "tag": ["updated" if revision else "first"], "fired_at": [pd.Timestamp.now(tz="UTC").tz_localize(None)]})
+        elif revision < 0:
+            count += new
+        if watermark >= forget_at:
+            if state.exists:
+                state.remove()
             return
-        state.update((count, fired))
-        state.setTimeoutTimestamp(expire_at if fired else max(first_at, watermark + 1))
+        state.update((count, revision))
+        state.setTimeoutTimestamp(max(first_at if revision < 0 else forget_at, watermark + 1))
 
     return windowed.groupBy("key", "window_start", "window_end").applyInPandasWithState(
         step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
