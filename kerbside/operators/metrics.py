@@ -59,6 +59,10 @@ def in_windows(df: DataFrame, time_col: str = "event_time", settings: MetricSett
     )
 
 
+#: What the metrics read of a zone-matched observation, beside its record and device.
+ZONE_ROW_COLUMNS = ("zone_id", "kind", "road_id", "time", "time_ms", "event_time", "vehicle_id", "speed", "queue_m", "stop_m")
+
+
 def with_labels(df: DataFrame) -> DataFrame:
     """Add startTime and endTime as yyyy-MM-dd HH:mm:ss in UTC."""
     return df.withColumns(

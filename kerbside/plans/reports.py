@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators import frames, metrics, zones as zone_ops
@@ -129,10 +129,8 @@ def all_zone_report(frame_records: DataFrame, zone_table: DataFrame) -> DataFram
     return report_from_tagged(tagged, ALL_KINDS, DETAIL_KINDS, DETAIL_KINDS)
 
 
-def in_range(report: DataFrame, start_ms: int | None, end_ms: int | None) -> DataFrame:
-    """Rows whose window start (window rows) or frame time (queue rows) lies in [start, end)."""
-    if start_ms is None and end_ms is None:
-        return report
+def range_condition(start_ms: int | None, end_ms: int | None) -> Column:
+    """Whether a report row's window start (window rows) or frame time (queue rows) lies in [start, end)."""
     label = lambda ms: f"{EPOCH + timedelta(seconds=-(-ms // 1000)):%Y-%m-%d %H:%M:%S}"
     queue_ms = F.col("timestamp").try_cast("bigint")
     is_queue, cond = F.col("metric") == "queue", F.lit(True)
@@ -141,7 +139,7 @@ def in_range(report: DataFrame, start_ms: int | None, end_ms: int | None) -> Dat
         cond = cond & F.when(is_queue, queue_ms >= start_ms).otherwise(F.col("startTime") >= label(start_ms))
     if end_ms is not None:
         cond = cond & F.when(is_queue, queue_ms < end_ms).otherwise(F.col("startTime") < label(end_ms))
-    return report.filter(cond)
+    return cond
 
 
 def metric_backfill(frame_records: DataFrame, zone_table: DataFrame, start_ms: int | None = None,
@@ -156,7 +154,33 @@ def metric_backfill(frame_records: DataFrame, zone_table: DataFrame, start_ms: i
     if end_ms is not None:
         window_end = F.lit(EPOCH).cast("timestamp") + F.expr(f"INTERVAL {metrics.DEFAULT.size}")
         tagged = tagged.filter(F.col("time_ms") < F.lit(end_ms) + F.unix_millis(window_end))
-    return in_range(report_from_tagged(tagged, ALL_KINDS, DETAIL_KINDS, DETAIL_KINDS), start_ms, end_ms)
+    report = report_from_tagged(tagged, ALL_KINDS, DETAIL_KINDS, DETAIL_KINDS)
+    return report.filter(range_condition(start_ms, end_ms))
+
+
+def distinct_frames(*texts: DataFrame) -> DataFrame:
+    """Frame texts of several feeds, each exact text once: ``frame_id`` (its digest) and ``value``.
+
+    Takes one text column per feed, so frames sent again or over another feed count once.
+    """
+    values = union_all([text.toDF("value") for text in texts])
+    return values.withColumn("frame_id", F.sha2("value", 256)).dropDuplicates(["frame_id"])
+
+
+def network_report(frame_texts: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Volume, delay, stops and longest queue side by side for every zone and window.
+
+    Takes ``distinct_frames``.  A road or lane without a queue has length 0, a crossing none.
+    """
+    matched = metrics.materialized(zone_inputs(frame_texts, zone_table).select(
+        "frame_id", "device_pos", *metrics.ZONE_ROW_COLUMNS))
+    queued = metrics.queue_length(matched.filter(F.col("kind").isin(*DETAIL_KINDS)), "frame_id")
+    queues = metrics.queue_by_window(queued).select("zone_id", "startTime", "queueLength")
+    cells = metrics.materialized(metrics.metric_cells(matched))
+    has_queue = zone_table.select("zone_id", F.col("kind").isin(*DETAIL_KINDS).alias("has_queue"))
+    length = F.when(F.col("has_queue"), F.coalesce(F.col("queueLength"), F.lit(0.0)))
+    return (metrics.zone_metrics_from_cells(cells).join(queues, ["zone_id", "startTime"], "left")
+            .join(has_queue, "zone_id").withColumn("queueLength", length).drop("has_queue"))
 
 
 def monitor_compat(frame_records: DataFrame, zone_table: DataFrame) -> DataFrame:

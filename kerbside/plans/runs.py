@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators import envelopes, exports, frames, metrics, tracks
+from kerbside.operators import envelopes, exports, frames, health, metrics, sightings, tracks
 from kerbside.operators import zones as zone_ops
 from kerbside.plans import reports
+from kerbside.session import shared_folder
 from kerbside.sources import tables
+from kerbside.streaming import sinks
 
 DEFAULT_GEOFENCE_ZONE = "s00-r1-l1"
 
@@ -185,11 +187,41 @@ def lane_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lane_report(tables.frame_log(spark, data_dir), tables.zones(spark, data_dir))
 
 
-def metric_backfill(spark: SparkSession, data_dir: str, start_ms: int | None = None,
-                    end_ms: int | None = None) -> DataFrame:
-    return reports.metric_backfill(
-        tables.frame_log(spark, data_dir), tables.zones(spark, data_dir), start_ms, end_ms
-    )
+def metric_backfill(spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None,
+                    table_root: str | None = None) -> DataFrame:
+    """Recompute the metrics of [start, end) and put them into the metric tables, new ones unless ``table_root`` is given."""
+    root = table_root or shared_folder(spark, "metrics")
+    report = reports.metric_backfill(tables.frame_log(spark, data_dir), tables.zones(spark, data_dir), start_ms, end_ms)
+    sinks.replace_metric_range(report, root, start_ms, end_ms)
+    return sinks.read_metric_tables(spark, root).filter(reports.range_condition(start_ms, end_ms))
+
+
+def network_report(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """All three feeds in one report; what cannot be read goes to the ``quarantine`` folder, a new one unless given."""
+    frame_texts = metrics.materialized(reports.distinct_frames(
+        tables.frame_log(spark, data_dir).select("value"), tables.queue_log(spark, data_dir).select("body"),
+        envelopes.unwrap_envelopes(tables.envelope_log(spark, data_dir)).select("payload")))
+    frames.frame_rejects(frame_texts, "frame_id").write.mode("append").parquet(quarantine or shared_folder(spark, "quarantine"))
+    return reports.network_report(frame_texts, tables.zones(spark, data_dir))
+
+
+def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.zone_visits(_tagged(spark, data_dir)).drop("road_id")
+
+
+def approach_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    roads = tables.zones(spark, data_dir).filter(F.col("kind") == "road")
+    matched = metrics.materialized(reports.zone_inputs(tables.frame_log(spark, data_dir), roads).select(
+        "record_id", "device_pos", *metrics.ZONE_ROW_COLUMNS))
+    return sightings.approach_performance(sightings.zone_visits(matched), metrics.queue_length(matched))
+
+
+def fused_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.fused_observations(_obs(spark, data_dir))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.feed_health(tables.frame_log(spark, data_dir))
 
 
 def monitor_compat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.plans.reports import report_row
+from kerbside.plans.reports import range_condition, report_row
 from kerbside.schemas import REPORT_COLUMNS
+from kerbside.session import materialized
 
 # Columns of each metric table, after the zone id.
 METRIC_TABLE_COLUMNS = {
@@ -33,14 +34,20 @@ def metric_table_path(root: str, metric: str) -> str:
     return f"{root}/metric={metric}"
 
 
-def read_metric_table(spark: SparkSession, root: str, metric: str) -> DataFrame:
-    """One metric table with its own columns plus query_id and batch_id; empty before any write."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored metric rows without the blank ones of emptied batches; none before any write."""
     try:
-        df = spark.read.schema(_stored_schema()).parquet(metric_table_path(root, metric))
+        df = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        df = spark.createDataFrame([], _stored_schema())
+        df = spark.createDataFrame([], schema)
+    return df.filter(F.col("startTime").isNotNull() | F.col("timestamp").isNotNull())
+
+
+def read_metric_table(spark: SparkSession, root: str, metric: str) -> DataFrame:
+    """One metric table with its own columns plus query_id and batch_id; empty before any write."""
+    df = _stored(spark, metric_table_path(root, metric), _stored_schema())
     return df.select(*METRIC_TABLE_COLUMNS[metric], "query_id", "batch_id")
 
 
@@ -64,6 +71,30 @@ def write_metric_batch(report: DataFrame, root: str, query_id: str, batch_id: in
     )
 
 
+BACKFILL = "backfill"
+
+
+def replace_metric_range(report: DataFrame, root: str, start_ms: int | None = None, end_ms: int | None = None) -> None:
+    """Write report rows of [start, end) in place of whatever the metric tables hold for that range.
+
+    Rows outside the range stay.  Only batches with rows in the range, and the
+    days that the report fills, are written again; a batch that loses all its
+    rows keeps a blank one, which readers skip.  Stop the streams that write to
+    ``root`` meanwhile.
+    """
+    part = ["metric", "query_id", "batch_id"]
+    day = F.unix_date(F.coalesce(F.to_date(F.substring("startTime", 1, 10)),
+                                 F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("timestamp").cast("bigint") / 86_400_000).cast("int"))))
+    new = materialized(report.withColumns({"query_id": F.lit(BACKFILL), "batch_id": day.cast("bigint")}))
+    stored = _stored(report.sparkSession, root, f"metric string, {_stored_schema()}")
+    inside = F.coalesce(range_condition(start_ms, end_ms), F.lit(False))
+    emptied = materialized(stored.filter(inside).select(*part).distinct())
+    written = emptied.union(new.select(*part)).distinct()
+    kept = materialized(stored.filter(~inside).join(written, part, "left_semi").select(*new.columns))
+    rows = new.unionByName(kept).unionByName(emptied, allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(root)
+
+
 def read_metric_tables(spark: SparkSession, root: str, query_id: str | None = None) -> DataFrame:
     """The metric tables read back and combined in report row form."""
     parts = []

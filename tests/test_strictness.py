@@ -42,7 +42,7 @@ def test_labels_are_utc_around_clock_changes(spark):
         df = spark.createDataFrame([(int(m.timestamp()),) for m in moments], "s long").select(F.timestamp_seconds("s").alias("t"))
         found = df.select(utc_text(F.col("t")), utc_text(F.col("t"), HOUR_FOLDER_FORMAT)).collect()
         report = df.select(F.lit("volume").alias("metric"), utc_text(F.col("t")).alias("startTime"), F.lit(None).cast("string").alias("timestamp"))
-        ranged = reports.in_range(report, int(moments[2].timestamp() * 1000), int(moments[4].timestamp() * 1000)).count()
+        ranged = report.filter(reports.range_condition(int(moments[2].timestamp() * 1000), int(moments[4].timestamp() * 1000))).count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [tuple(r) for r in found] == [(f"{m:%Y-%m-%d %H:%M:%S}", f"{m:%Y-%m-%d--%H}") for m in moments]
@@ -64,7 +64,7 @@ def test_a_part_of_the_range_has_the_same_rows(spark, data_root):
     whole = runs.metric_backfill(spark, data)
     low, high = (datetime.datetime(2026, 5, 11, 7, m, tzinfo=datetime.timezone.utc).timestamp() * 1000 for m in (1, 3))
     part = reports.metric_backfill(runs.tables.frame_log(spark, data), runs.tables.zones(spark, data), int(low), int(high))
-    expected = reports.in_range(whole, int(low), int(high))
+    expected = whole.filter(reports.range_condition(int(low), int(high)))
     assert part.count() == expected.count() > 0
     assert part.exceptAll(expected).count() == 0
 
