@@ -51,7 +51,9 @@ def test_first_then_updated_then_dropped(spark):
         assert seen() == [(0, 2, "first"), (0, 3, "updated")]
         add([31])
         assert seen() == [(0, 2, "first"), (0, 3, "updated"), (10, 1, "first")]
+        # Too late for the window, whether Spark has dropped the row by itself (6) or not yet (9.5).
         add([6])
+        add([9.5])
         assert seen() == [(0, 2, "first"), (0, 3, "updated"), (10, 1, "first")]
     finally:
         query.stop()
