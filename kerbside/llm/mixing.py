@@ -9,6 +9,8 @@ from kerbside.llm.spans import SPACE
 
 #: Documents of one source and size are numbered in this many parts, so that a group of copies is no single task's work.
 PARTS = 256
+#: Random offsets drawn per source; the one whose copies come nearest to the target is used.
+OFFSETS = 64
 
 
 def count_words(text: Column) -> Column:
@@ -42,6 +44,27 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
         .select("source", "source_size", "target")
 
 
+def _crossed(place: Column, expected: Column, offset: Column) -> Column:
+    """Whole numbers that the running sum of expected copies has crossed at a place."""
+    return F.floor(place * expected + offset)
+
+
+def _nearest_offsets(by_size: DataFrame, told: DataFrame, seed: int) -> DataFrame:
+    """Per source the offset, of ``OFFSETS`` random ones, whose copies come nearest to the target.
+
+    ``by_size`` has one row per source and size, with the number of documents
+    of that size and of smaller ones, so no document is read again.
+    """
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(OFFSETS)), lambda i: F.pmod(
+        F.xxhash64(F.coalesce("source", F.lit("")), i, F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30)))
+    offset, expected = F.col("offset"), F.col("expected")
+    copies = _crossed(F.col("smaller") + F.col("n"), expected, offset) - _crossed(F.col("smaller"), expected, offset)
+    return by_size.join(told, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("offset", F.explode(drawn)) \
+        .groupBy("of_source", "source_size", "target", "expected", "offset").agg(F.sum(F.col("size") * copies).alias("taken")) \
+        .groupBy("of_source", "source_size", "target", "expected") \
+        .agg(F.min_by("offset", F.struct(F.abs(F.col("taken") - F.col("target")), "offset")).alias("offset"))
+
+
 def draw_copies(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeats: float = 3.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
 
@@ -50,6 +73,8 @@ def draw_copies(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     ``copies``.  Every document of a source expects target / size copies.
     Documents stand in order of size; the running sum of expected copies, moved
     by one random offset per source, gives a copy at each whole number crossed.
+    Where one document is a large part of its source, a first offset can miss
+    the target by far, so several are drawn and the nearest is used.
     A null text has no words, a null source is a source of its own, and an
     empty source has target 0.  The same rows and seed give the same copies.
     """
@@ -72,10 +97,10 @@ def draw_copies(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     placed = sized.withColumn("number", number) \
         .join(first, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("size") == F.col("in_size")) & (F.col("part") == F.col("in_part"))) \
         .select("doc_id", "source", "size", (F.col("first") + F.col("number")).alias("place"))
-    told = targets.select(F.col("source").alias("of_source"), "source_size", "target")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    crossed = lambda place: F.floor(place * expected + offset)
+    told = targets.select(F.col("source").alias("of_source"), "source_size", "target", expected.alias("expected"))
+    told = _nearest_offsets(by_size.withColumn("smaller", before("source", "size")), told, seed)
+    crossed = lambda place: _crossed(place, F.col("expected"), F.col("offset"))
     return placed.join(told, F.col("source").eqNullSafe(F.col("of_source"))).select(
         "doc_id", "source", "size", "source_size", "target", (crossed(F.col("place")) - crossed(F.col("place") - 1)).alias("copies"))
 

@@ -73,3 +73,11 @@ def test_draws_come_near_their_targets_and_repeat(texts):
 
 def test_nothing_to_mix(texts):
     assert mixing.draw_copies(texts([])).count() == 0
+
+
+def test_one_long_document_does_not_carry_its_source_past_the_target(texts):
+    docs = texts(["w " * (9000 if i == 7 else 40 + i % 9) for i in range(600)], sources=("a", "b", "c"))
+    drawn = mixing.draw_copies(docs).collect()
+    for source in "abc":
+        own = [r for r in drawn if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in own) / own[0].target - 1) < 0.2
