@@ -75,9 +75,9 @@ def test_nothing_to_mix(texts):
     assert mixing.draw_copies(texts([])).count() == 0
 
 
-def test_one_long_document_does_not_carry_its_source_past_the_target(texts):
-    docs = texts(["w " * (9000 if i == 7 else 40 + i % 9) for i in range(600)], sources=("a", "b", "c"))
+def test_a_long_document_does_not_carry_its_source_away_from_the_target(texts):
+    docs = texts(["w " * (400 if i < 9 else 40 + i % 8) for i in range(900)], sources=tuple("abcdefghi"))
     drawn = mixing.draw_copies(docs).collect()
-    for source in "abc":
+    for source in "abcdefghi":
         own = [r for r in drawn if r.source == source]
-        assert abs(sum(r["size"] * r.copies for r in own) / own[0].target - 1) < 0.2
+        assert abs(sum(r["size"] * r.copies for r in own) / own[0].target - 1) < 0.1
