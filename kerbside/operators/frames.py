@@ -15,8 +15,8 @@ objects.  The operators here turn raw records into
 Every function takes a DataFrame with a landing id column and a text column, so
 the same code serves the broker topic, queue deliveries and envelopes, in batch
 and in Structured Streaming.  Parsing is one ``from_json`` per record; only
-records whose nested containers have an unexpected JSON type take a slower,
-level-by-level path.
+records whose nested containers have an unexpected JSON type take a slower
+path, list element by list element.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ def parse_object(text: Column, schema) -> Column:
     return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), schemas.whole_text(schema), JSON_OPTIONS)
 
 
+def _is_read(parsed: Column) -> Column:
+    """Whether the text is one JSON object, though parts of it may have other types than the schema's."""
+    return F.coalesce(parsed["value"].isNotNull() & (parsed["end"] == 1), F.lit(False))
+
+
 def is_whole(parsed: Column) -> Column:
     """Whether ``parse_object`` read the text to its end."""
     return F.coalesce(parsed[schemas.CORRUPT].isNull() & parsed["value"].isNotNull() & (parsed["end"] == 1), F.lit(False))
@@ -50,55 +55,21 @@ def _is_object_text(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
-def _is_array_text(text: Column) -> Column:
-    return text.rlike(r"^\s*\[")
-
-
-def _sub_struct(text: Column, schema) -> Column:
-    return F.when(_is_object_text(text), F.from_json(text, schema))
-
-
 def _object_from_text(text: Column) -> Column:
-    ob = F.from_json(text, schemas.OBJECT_SHALLOW)
-    built = F.struct(
-        ob["type"].alias("type"),
-        ob["license_plate"].alias("license_plate"),
-        ob["id"].alias("id"),
-        _sub_struct(ob["pose"], schemas.POSE).alias("pose"),
-        _sub_struct(ob["location"], schemas.LOCATION).alias("location"),
-        _sub_struct(ob["arctan"], schemas.ARCTAN).alias("arctan"),
-        ob["conf"].alias("conf"),
-        ob["speed"].alias("speed"),
-        ob["timestamp"].alias("timestamp"),
-    )
-    return F.when(_is_object_text(text), built)
+    return F.when(_is_object_text(text), F.from_json(text, schemas.OBJECT))
 
 
 def _device_from_text(text: Column) -> Column:
-    dev = F.from_json(text, schemas.DEVICE_SHALLOW)
-    objects = F.when(
-        _is_array_text(dev["object"]),
-        F.transform(F.from_json(dev["object"], schemas.TEXT_ARRAY), _object_from_text),
-    )
-    built = F.struct(
-        dev["device_name"].alias("device_name"),
-        dev["object_num"].alias("object_num"),
-        objects.alias("object"),
-    )
+    dev = F.from_json(text, schemas.DEVICE_LISTS)
+    objects = F.transform(dev["object"], _object_from_text)
+    built = F.struct(dev["device_name"].alias("device_name"), dev["object_num"].alias("object_num"), objects.alias("object"))
     return F.when(_is_object_text(text), built)
 
 
-def _frame_level_by_level(shallow: Column) -> Column:
-    """Rebuild the typed frame from a shallow parse; wrong containers become null."""
-    dd = shallow["device_data"]
-    devices = F.when(
-        _is_array_text(dd), F.transform(F.from_json(dd, schemas.TEXT_ARRAY), _device_from_text)
-    )
-    return F.struct(
-        shallow["version"].alias("version"),
-        shallow["time"].alias("time"),
-        devices.alias("device_data"),
-    )
+def _frame_by_elements(lists: Column) -> Column:
+    """Build the typed frame from its lists of texts; containers of another type become null."""
+    devices = F.transform(lists["device_data"], _device_from_text)
+    return F.struct(lists["version"].alias("version"), lists["time"].alias("time"), devices.alias("device_data"))
 
 
 def parse_frames(raw: DataFrame, text_col: str = "value") -> DataFrame:
@@ -108,18 +79,13 @@ def parse_frames(raw: DataFrame, text_col: str = "value") -> DataFrame:
     otherwise.  The bare tokens NaN, Infinity and -Infinity are accepted as
     numbers.
     """
-    text = F.col(text_col)
-    with_fast = raw.withColumn("_fast", parse_object(text, schemas.FRAME))
-    fast, fast_ok = F.col("_fast")["value"], is_whole(F.col("_fast"))
-    looks_object = F.coalesce(_is_object_text(text), F.lit(False))
-    with_slow = with_fast.withColumn("_shallow", F.when(~fast_ok & looks_object, parse_object(text, schemas.FRAME_SHALLOW)))
-    shallow, slow_ok = F.col("_shallow")["value"], is_whole(F.col("_shallow"))
-    parse_ok = looks_object & (fast_ok | slow_ok)
-    frame = (
-        F.when(looks_object & fast_ok, fast)
-        .when(looks_object & slow_ok, _frame_level_by_level(shallow))
-    )
-    return with_slow.withColumn("parse_ok", parse_ok).withColumn("frame", frame).drop("_fast", "_shallow")
+    text, typed = F.col(text_col), F.col("_typed")
+    parse_ok = F.coalesce(_is_object_text(text), F.lit(False)) & _is_read(typed)
+    by_elements = F.when(F.col("parse_ok") & ~is_whole(typed), parse_object(text, schemas.FRAME_LISTS))
+    frame = F.when(F.col("parse_ok") & is_whole(typed), typed["value"]) \
+        .when(F.col("parse_ok"), _frame_by_elements(F.col("_lists")["value"]))
+    return raw.withColumn("_typed", parse_object(text, schemas.FRAME)).withColumn("parse_ok", parse_ok) \
+        .withColumn("_lists", by_elements).withColumn("frame", frame).drop("_typed", "_lists")
 
 
 def frame_fields(parsed: DataFrame) -> DataFrame:

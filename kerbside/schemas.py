@@ -83,22 +83,12 @@ def whole_text(schema: T.StructType) -> T.StructType:
 
 
 
-# Level-by-level schemas, used only for records the typed parse rejects:
-# every container is kept as raw text so one bad container cannot spoil the
-# rest of the frame.
-FRAME_SHALLOW = T.StructType(
-    [
-        T.StructField("version", S),
-        T.StructField("time", S),
-        T.StructField("device_data", S),
-        T.StructField(CORRUPT, S),
-    ]
-)
-DEVICE_SHALLOW = _text_struct(("device_name", "object_num", "object"))
-OBJECT_SHALLOW = _text_struct(
-    ("type", "license_plate", "id", "pose", "location", "arctan", "conf", "speed", "timestamp")
-)
+# For records that the typed parse does not take whole.  Lists are read element
+# by element, so one bad element cannot spoil the others; a text that stands
+# where a list belongs reads as null.
 TEXT_ARRAY = T.ArrayType(S)
+FRAME_LISTS = T.StructType([T.StructField("version", S), T.StructField("time", S), T.StructField("device_data", TEXT_ARRAY)])
+DEVICE_LISTS = T.StructType([T.StructField("device_name", S), T.StructField("object_num", S), T.StructField("object", TEXT_ARRAY)])
 
 # Broker envelope around a frame.
 ENVELOPE = T.StructType(

@@ -30,6 +30,34 @@ def test_tag_zones(spark, small_dir, plain):
     assert got == want
 
 
+def _place(o):
+    return o["record_id"], o["device_pos"], o["object_pos"]
+
+
+def test_geofence_and_stopped_vehicles(spark, small_dir, plain):
+    zone = runs.DEFAULT_GEOFENCE_ZONE
+    fenced = sorted((r.record_id, r.device_pos, r.object_pos, r.time_ms, r.lon) for r in runs.geofence(spark, small_dir).collect())
+    assert fenced == sorted((*_place(o), o["time_ms"], o["lon"]) for o, z in plain["pairs"] if z["zone_id"] == zone)
+    halted = sorted((r.record_id, r.device_pos, r.object_pos, r.zone_id, r.speed) for r in runs.stopped_vehicles(spark, small_dir).collect())
+    assert halted == sorted((*_place(o), z["zone_id"], o["speed"]) for o, z in plain["pairs"] if o["speed"] is not None and -1 < o["speed"] < 1)
+    assert fenced and halted
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+def test_anchor_distances(spark, small_dir, plain, swapped):
+    query = runs.anchor_distances_compat if swapped else runs.anchor_distances
+    got = sorted((r.record_id, r.device_pos, r.object_pos, r.zone_id, r.queue_m, r.stop_m) for r in query(spark, small_dir).collect())
+    want = []
+    for o, z in plain["pairs"]:
+        anchor = z["vertices"][z["queue_anchor"]]
+        want.append((*_place(o), z["zone_id"], brute.distance(o["lon"], o["lat"], anchor["x"], anchor["y"], swapped),
+                     brute.distance(o["lon"], o["lat"], brute.STOP_LON, brute.STOP_LAT, swapped)))
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, sorted(want)):
+        assert g[:4] == w[:4]
+        assert math.isclose(g[4], w[4], rel_tol=1e-6, abs_tol=1e-5) and math.isclose(g[5], w[5], rel_tol=1e-6, abs_tol=1e-5)
+
+
 def test_assign_lanes(spark, small_dir, plain):
     got = {(r.record_id, r.device_pos, r.object_pos): (r.lane_id, r.road_id) for r in
            runs.assign_lanes(spark, small_dir).collect()}

@@ -1,6 +1,7 @@
 """What must not pass as a frame, a number or a label.  The broken records are made up for the tests."""
 
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,20 @@ def test_queue_rows_carry_no_frame_text(spark, data_root):
 
 def test_metric_table_before_any_write_is_empty(spark, tmp_path):
     assert sinks.read_metric_table(spark, str(tmp_path / "none"), "volume").count() == 0
+
+
+def test_a_text_is_no_list_and_no_place(spark):
+    place = {"longitude": 121.6, "latitude": 31.2}
+    good = {"id": "1", "location": place}
+    devices = [  # made up for the test: JSON sent as text where a list or an object belongs
+        json.dumps([{"device_name": "a", "object": [good]}]),
+        [{"device_name": "a", "object": json.dumps([good])}, {"device_name": "b", "object": [good]}],
+        [{"device_name": "a", "object": [{"id": "2", "location": json.dumps(place)}, good, 5, {"id": "3", "location": place, "pose": [1]}]}],
+    ]
+    rows = [(i, json.dumps({"version": "1", "time": "1000", "device_data": d})) for i, d in enumerate(devices)]
+    raw = spark.createDataFrame(rows, "record_id long, value string")
+    seen = frames.observations(raw).select("record_id", "device_pos", "object_pos").collect()
+    assert sorted(map(tuple, seen)) == [(1, 1, 0), (2, 0, 1), (2, 0, 3)]
+    rejected = frames.frame_rejects(raw).select("record_id", "reason", "object_pos").collect()
+    assert sorted(map(tuple, rejected), key=str) == [
+        (0, "missing_device_data", None), (1, "missing_object", None), (2, "missing_location", 0), (2, "missing_location", 2)]
