@@ -7,6 +7,7 @@ import brute
 from pyspark.sql import functions as F
 
 from kerbside.operators import frames
+from kerbside.plans import runs
 from kerbside.sources import tables
 
 
@@ -122,6 +123,45 @@ def test_device_snapshots_keep_every_device(spark, small_dir):
     assert n == len(got)
 
 
+def test_event_times(spark, small_dir):
+    raw = tables.frame_log(spark, small_dir).selectExpr("record_id", "value", "unix_millis(broker_ts) as arrived").collect()
+    want = sorted(((o["record_id"], o["device_pos"], o["object_pos"], o["time_ms"], max(o["time_ms"], o["extra"] or 0))
+                   for o in brute.observations((r.record_id, r.value, r.arrived) for r in raw)))
+    found = runs.observation_event_time(spark, small_dir).selectExpr(
+        "record_id", "device_pos", "object_pos", "unix_millis(event_time)", "unix_millis(event_time_compat)")
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_envelopes_and_what_they_carry(spark, small_dir):
+    rows = tables.envelope_log(spark, small_dir).select("envelope_id", "body").collect()
+    want, carried = [], []
+    for r in rows:
+        envelope = brute.parse_object(r.body)
+        payload = (envelope or {}).get("payload")
+        want.append((r.envelope_id, envelope is not None, (envelope or {}).get("name"), json.dumps(payload) if isinstance(payload, dict) else payload))
+        carried.append((r.envelope_id, want[-1][3], None))
+    plain_json = lambda text: text if text is None or brute.parse_object(text) is None else json.dumps(brute.parse_object(text))
+    order = lambda found: sorted(((i, ok, name, plain_json(text)) for i, ok, name, text in found), key=repr)
+    got = runs.unwrap_envelopes(spark, small_dir).select("envelope_id", "parse_ok", "name", "payload").collect()
+    assert order(map(tuple, got)) == order(want)
+    seen = runs.envelope_job(spark, small_dir).select("envelope_id", "device_pos", "object_pos", "vehicle_id").collect()
+    assert sorted(map(tuple, seen), key=repr) == sorted(
+        ((o["record_id"], o["device_pos"], o["object_pos"], o["vehicle_id"]) for o in brute.observations(carried)), key=repr)
+
+
+def test_single_records(spark, small_dir):
+    raw = {r.entry_id: r for r in tables.record_log(spark, small_dir).select("entry_id", "kind", "value").collect()}
+    for r in runs.decode_records(spark, small_dir).collect():
+        value, kind = brute.parse_object(raw[r.entry_id].value), raw[r.entry_id].kind
+        assert (r.kind, r.parse_ok) == (kind, value is not None)
+        value = value or {}
+        place = value if kind == "location" else brute.sub(value, "location") if kind == "participant" else None
+        assert r.longitude == brute.number((place or {}).get("longitude"))[0]
+        assert r.speed == (brute.number(value.get("speed"))[0] if kind == "participant" else None)
+        assert r.vehicle_id == (brute.as_text(value.get("id")) if kind == "participant" else None)
+        assert r.object_count == (len(value["object"]) if kind == "device" and isinstance(value.get("object"), list) else None)
+
+
 def test_made_up_frames_cover_odd_shapes(spark):
     # Made-up frames for the test: each line exercises one odd shape.
     texts = [
