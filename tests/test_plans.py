@@ -5,7 +5,7 @@ import os
 from kerbside.plans import runs
 
 FULL_DECODE = "from_json(StructField(value,StructType(StructField(version,StringType,true),StructField(time,StringType,true)," \
-              "StructField(device_data,ArrayType"
+              "StructField(device_data,ArrayType(StructType"
 
 
 def _plan(df):
