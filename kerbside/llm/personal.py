@@ -1,8 +1,8 @@
 """Personal data in texts: fixed forms, and identifiers learnt from the cues before them.
 
 Emails, addresses, cards and phone numbers are found by their form and serve
-as seeds.  The cue phrases in front of them (``contact:``, ``reach me =``) are
-lexical patterns; patterns and the tokens that follow them form a graph whose
+as seeds.  The words in front of them (``contact:``, ``me at``) are lexical
+patterns; patterns and the tokens that follow them form a graph whose
 scores are passed back and forth, and tokens that only trusted patterns
 introduce are identifiers no fixed form covers.
 """
@@ -25,8 +25,8 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![\x20-]?[0-9
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word that holds a digit or an at sign.
 TOKEN = rf"(?<![^{spans.SPACE}])[^{spans.SPACE}0-9@]*+[0-9@][^{spans.SPACE}]*+"
-#: One or two words before the entity, the last of which ends with a colon, an equals sign or a number sign.
-CUE = rf"([^{spans.SPACE}]*[{spans.SPACE}]*[^{spans.SPACE}]*[:=#])[{spans.SPACE}\"'(]*$"
+#: The last two words before an entity, or the only one, without quotes and brackets that open around the entity.
+CUE = rf"((?:[^{spans.SPACE}]++[{spans.SPACE}]++)?[^{spans.SPACE}]*[^{spans.SPACE}\"'(])[{spans.SPACE}\"'(]*$"
 KINDS = ("email", "ip", "card", "phone", "id")
 
 
@@ -53,26 +53,37 @@ def _base_spans(text: Column) -> Column:
         F.filter(spans.matches(text, PHONE, "phone"), lambda s: F.length(_digits(s["value"])).between(9, 15)))
 
 
-def _cued_tokens(text: Column, known: Column) -> Column:
+def _other_tokens(text: Column, known: Column) -> Column:
     apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
-    return F.filter(spans.matches(text, TOKEN, "id"), lambda s: s["before"].rlike(CUE) & apart(s))
+    return F.filter(spans.matches(text, TOKEN, "id"), apart)
 
 
-def _trusted_values(edges: DataFrame, rounds: int, min_seeds: int, min_score: float) -> DataFrame:
+def _trusted_values(contexts: DataFrame, rounds: int, min_seeds: int, min_score: float) -> DataFrame:
     """Unseen values that patterns of high confidence introduce.
 
-    ``edges`` has one row per pattern and value, and whether the value is a
-    seed.  A pattern's score is the mean score of its values; a value that is
-    no seed takes the mean of its patterns.
+    ``contexts`` has one row per cue and value, and whether the value is a
+    seed.  Both the cue and its last word are patterns; one that fewer than
+    ``min_seeds`` values follow can never be judged and has no say.  A
+    pattern's score is the mean score of its values.  A value that is no seed
+    takes the mean of its patterns, of each cue the longest that can be judged,
+    unless most of them are followed by too few seeds.
     """
-    values = edges.groupBy("value").agg(F.max("seed").alias("known"), F.max("seed").cast("double").alias("score"))
+    contexts = contexts.withColumn("word", F.substring_index("cue", " ", -1))
+    edges = contexts.select(F.explode(F.array("cue", "word")).alias("pattern"), "value").distinct()
+    judged = materialized(edges.groupBy("pattern").count().where(F.col("count") >= min_seeds).select("pattern"))
+    edges = materialized(edges.join(judged, "pattern"))
+    votes = contexts.join(judged.select(F.col("pattern").alias("cue"), F.lit(True).alias("whole")), "cue", "left") \
+        .select(F.when(F.col("whole"), F.col("cue")).otherwise(F.col("word")).alias("pattern"), "value", "seed") \
+        .join(judged, "pattern").groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    votes = materialized(votes)
+    values = votes.groupBy("value").agg(F.max("seed").alias("known"), F.max("seed").cast("double").alias("score"))
     for _ in range(rounds):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"))
+        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust"), F.count_if("known").alias("seeds"))
         trusted = patterns.where(F.col("seeds") >= min_seeds).select("pattern", "trust")
-        passed_on = F.when(F.max("seed"), 1.0).otherwise(F.avg(F.coalesce("trust", F.lit(0.0))))
-        values = materialized(edges.join(trusted, "pattern", "left").groupBy("value")
+        passed_on = F.when(F.max("seed"), 1.0).when(2 * F.count("trust") >= F.count(F.lit(1)), F.avg("trust")).otherwise(0.0)
+        values = materialized(votes.join(trusted, "pattern", "left").groupBy("value")
                               .agg(F.max("seed").alias("known"), passed_on.alias("score")))
-    return values.where(~F.col("known") & (F.col("score") >= min_score)).select("value", "score")
+    return values.where(~F.col("known") & (F.col("score") >= min_score)).select("value")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.8) -> DataFrame:
@@ -85,15 +96,16 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     scanned = docs.select("doc_id", text.alias("text")).withColumn("base", _base_spans(F.col("text"))) \
-        .select("doc_id", "base", _cued_tokens(F.col("text"), F.col("base")).alias("cued")) \
+        .select("doc_id", "base", _other_tokens(F.col("text"), F.col("base")).alias("others")) \
         .withColumn("row", F.monotonically_increasing_id())
     scanned = materialized(scanned)
 
-    cued = scanned.select("row", F.explode(F.concat("base", "cued")).alias("span")) \
-        .select("row", "span", F.lower(F.regexp_extract("span.before", CUE, 1)).alias("pattern"), F.col("span.value").alias("value"),
-                (F.col("span.kind") != "id").alias("seed")).where("pattern <> ''")
-    edges = materialized(cued.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
-    trusted = _trusted_values(edges, rounds, min_seeds, min_score)
+    cue = F.regexp_replace(F.lower(F.regexp_extract("span.before", CUE, 1)), f"[{spans.SPACE}]+", " ")
+    cued = scanned.select("row", F.explode(F.concat("base", "others")).alias("span")) \
+        .select("row", "span", cue.alias("cue"), F.col("span.value").alias("value"), (F.col("span.kind") != "id").alias("seed")) \
+        .where("cue <> ''")
+    contexts = materialized(cued.groupBy("cue", "value").agg(F.max("seed").alias("seed")))
+    trusted = _trusted_values(contexts, rounds, min_seeds, min_score)
     learnt = cued.where("not seed").join(trusted, "value").groupBy("row").agg(F.collect_list("span").alias("learnt"))
     none = F.array().cast(spans.SPAN)
     return scanned.join(learnt, "row", "left") \

@@ -17,7 +17,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches of a Java pattern, in text order.
 
     The pieces between matches give each match its position.  ``before`` is
-    the end of the text between the previous match and this one.  Texts
+    the end of the text in front of the match, other matches included.  Texts
     without a match are scanned once.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -26,12 +26,14 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
+        before = F.right(F.concat(state["before"], pair["gap"]), F.lit(CONTEXT))
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
-                        pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+                        pair["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), F.right(F.concat(before, pair["value"]), F.lit(CONTEXT)).alias("before"),
+                        F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPAN).alias("spans"))
     return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda state: state["spans"])) \
         .otherwise(F.array().cast(SPAN))
 

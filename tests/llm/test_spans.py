@@ -77,6 +77,14 @@ def test_cues_of_known_entities_discover_new_identifiers(texts):
     assert found == {i: (["user#4471x"] if i == 8 else []) for i in range(len(rows))}
 
 
+def test_cues_of_plain_words_discover_new_identifiers(texts):
+    # Made-up addresses and account names.
+    rows = [f"{word} call me at person{i}@example.org" for i, word in enumerate("so then now please just or and but".split())]
+    rows += ["you can call me at user4471x", *[f"we met at {hour}pm" for hour in range(1, 9)]]
+    found = {r.doc_id: [s.value for s in r.found if s.kind == "id"] for r in personal.find_personal_data(texts(rows)).collect()}
+    assert found == {i: (["user4471x"] if i == 8 else []) for i in range(len(rows))}
+
+
 def test_empty_tables_give_empty_results(texts):
     assert secrets.find_secrets(texts([])).count() == 0
     assert personal.find_personal_data(texts([])).count() == 0
