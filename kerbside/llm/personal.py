@@ -27,6 +27,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = rf"(?<![^{spans.SPACE}])[^{spans.SPACE}0-9@]*+[0-9@][^{spans.SPACE}]*+"
 #: The last two words before an entity, or the only one, without quotes and brackets that open around the entity.
 CUE = rf"((?:[^{spans.SPACE}]++[{spans.SPACE}]++)?[^{spans.SPACE}]*[^{spans.SPACE}\"'(])[{spans.SPACE}\"'(]*$"
+#: Marks around a token that make it no other identifier.
+AROUND = ".,;:!?\"'()[]{}<>"
 KINDS = ("email", "ip", "card", "phone", "id")
 
 
@@ -66,7 +68,9 @@ def _trusted_values(contexts: DataFrame, rounds: int, min_seeds: int, min_score:
     ``min_seeds`` values follow can never be judged and has no say.  A
     pattern's score is the mean score of its values.  A value that is no seed
     takes the mean of its patterns, of each cue the longest that can be judged,
-    unless most of them are followed by too few seeds.
+    unless most of them are followed by too few seeds.  Values whose score has
+    reached ``min_score`` are seeds of the next round, so each round can learn
+    from what the one before has learnt.
     """
     contexts = contexts.withColumn("word", F.substring_index("cue", " ", -1))
     edges = contexts.select(F.explode(F.array("cue", "word")).alias("pattern"), "value").distinct()
@@ -78,7 +82,7 @@ def _trusted_values(contexts: DataFrame, rounds: int, min_seeds: int, min_score:
     votes = materialized(votes)
     values = votes.groupBy("value").agg(F.max("seed").alias("known"), F.max("seed").cast("double").alias("score"))
     for _ in range(rounds):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust"), F.count_if("known").alias("seeds"))
+        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= min_score).alias("seeds"))
         trusted = patterns.where(F.col("seeds") >= min_seeds).select("pattern", "trust")
         passed_on = F.when(F.max("seed"), 1.0).when(2 * F.count("trust") >= F.count(F.lit(1)), F.avg("trust")).otherwise(0.0)
         values = materialized(votes.join(trusted, "pattern", "left").groupBy("value")
@@ -91,8 +95,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min
 
     Takes ``doc_id`` and ``text``; returns one row per input row: ``doc_id``,
     ``base`` (found by form) and ``found`` (those and the learnt identifiers,
-    kind ``id``).  A pattern counts once ``min_seeds`` different seeds follow
-    it.  A null or empty text has no spans; repeated rows give repeated rows.
+    kind ``id``, wherever they stand).  A pattern counts once ``min_seeds``
+    different seeds follow it.  A null or empty text has no spans; repeated rows give repeated rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     scanned = docs.select("doc_id", text.alias("text")).withColumn("base", _base_spans(F.col("text"))) \
@@ -101,12 +105,12 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min
     scanned = materialized(scanned)
 
     cue = F.regexp_replace(F.lower(F.regexp_extract("span.before", CUE, 1)), f"[{spans.SPACE}]+", " ")
-    cued = scanned.select("row", F.explode(F.concat("base", "others")).alias("span")) \
-        .select("row", "span", cue.alias("cue"), F.col("span.value").alias("value"), (F.col("span.kind") != "id").alias("seed")) \
-        .where("cue <> ''")
-    contexts = materialized(cued.groupBy("cue", "value").agg(F.max("seed").alias("seed")))
+    value = F.btrim("span.value", F.lit(AROUND))
+    tokens = scanned.select("row", F.explode(F.concat("base", "others")).alias("span")) \
+        .select("row", "span", cue.alias("cue"), value.alias("value"), (F.col("span.kind") != "id").alias("seed"))
+    contexts = materialized(tokens.where("cue <> ''").groupBy("cue", "value").agg(F.max("seed").alias("seed")))
     trusted = _trusted_values(contexts, rounds, min_seeds, min_score)
-    learnt = cued.where("not seed").join(trusted, "value").groupBy("row").agg(F.collect_list("span").alias("learnt"))
+    learnt = tokens.where("not seed").join(trusted, "value").groupBy("row").agg(F.collect_list("span").alias("learnt"))
     none = F.array().cast(spans.SPAN)
     return scanned.join(learnt, "row", "left") \
         .select("doc_id", "base", F.concat("base", F.coalesce("learnt", none)).alias("found"))

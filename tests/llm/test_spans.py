@@ -85,6 +85,16 @@ def test_cues_of_plain_words_discover_new_identifiers(texts):
     assert found == {i: (["user4471x"] if i == 8 else []) for i in range(len(rows))}
 
 
+def test_learnt_identifiers_teach_new_cues_and_count_everywhere(texts):
+    # Made-up addresses and account names.
+    rows = [f"please write to person{i}@example.org" for i in range(30)]
+    rows += [f"please write to user{i}x or page account user{i}x" for i in range(6)]
+    rows += ["page account user77x", "then user77x, left", "user3x", "then user78x left"]
+    found = {r.doc_id: [s.value for s in r.found if s.kind == "id"] for r in personal.find_personal_data(texts(rows)).collect()}
+    assert found == {i: [] for i in range(30)} | {30 + i: [f"user{i}x"] * 2 for i in range(6)} | \
+        {36: ["user77x"], 37: ["user77x,"], 38: ["user3x"], 39: []}
+
+
 def test_empty_tables_give_empty_results(texts):
     assert secrets.find_secrets(texts([])).count() == 0
     assert personal.find_personal_data(texts([])).count() == 0
