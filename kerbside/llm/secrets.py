@@ -48,7 +48,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     Takes ``doc_id``, ``text`` and the owner and repository columns; returns one
     row per input row: ``doc_id``, ``base`` (assignments, access keys and long
     hexadecimal strings) and ``found`` (those and the bare random-looking tokens
-    that are owner-specific), each span with ``owners``, ``repositories`` and
+    that are live), each span with ``owners``, ``repositories`` and
     ``live`` (fewer than ``example_owners`` owners).  A null or empty text has
     no spans; a null owner counts as one owner; repeated rows give repeated rows.
     """
@@ -75,4 +75,4 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     return scanned.select("row", "doc_id").join(told, "row", "left").select(
         "doc_id",
         F.filter(every, lambda s: s["kind"] != "token").alias("base"),
-        F.filter(every, lambda s: (s["kind"] != "token") | (s["owners"] == 1)).alias("found"))
+        F.filter(every, lambda s: (s["kind"] != "token") | s["live"]).alias("found"))

@@ -63,11 +63,13 @@ def test_copied_credentials_are_examples_and_owned_ones_live(spark):
     assert {(r.doc_id == 9, s.live, s.owners) for r in found for s in r.found} == {(False, False, 5), (True, True, 1)}
 
 
-def test_bare_tokens_count_only_where_one_owner_has_them(spark):
+def test_bare_tokens_count_while_they_are_live(spark):
     token = "Zk3hQ9xLm2Vb7RtYw5Pn"
     rows = [(1, f"see {token} here", "a"), (2, f"see {token[::-1]} here", "a"), (3, f"and {token[::-1]}", "b")]
+    rows += [(4 + i, f"see {token[5:] + token[:5]}", owner) for i, owner in enumerate("abc")]
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in found} == {1: [("token", 4, 24)], 2: [], 3: []}
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in found} == \
+        {1: [("token", 4, 24)], 2: [("token", 4, 24)], 3: [("token", 4, 24)], 4: [], 5: [], 6: []}
 
 
 def test_cues_of_known_entities_discover_new_identifiers(texts):
