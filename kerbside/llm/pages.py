@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -45,6 +45,9 @@ def leaf_blocks(page: str) -> list[Block]:
     """Blocks in page order, references decoded and white space made one space."""
     blocks: list[Block] = []
     stack: list[tuple[str, list[str]]] = []
+    # Places in the stack of the open elements of each name, and of those that are no inline ones.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    outer: list[int] = []
     above: Counter[str] = Counter()
     pieces: list[str] = []
     in_links = [0]
@@ -60,7 +63,11 @@ def leaf_blocks(page: str) -> list[Block]:
 
     def pop(depth: int) -> None:
         while len(stack) > depth:
-            for name in stack.pop()[1]:
+            tag, names = stack.pop()
+            places[tag].pop()
+            if tag not in INLINE:
+                outer.pop()
+            for name in names:
                 above[name] -= 1
                 if not above[name]:
                     del above[name]
@@ -83,17 +90,17 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             close_block()
         if part[2]:
-            depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                pop(depth)
+            if places[tag]:
+                pop(places[tag][-1])
         elif tag not in VOID and not part[4].endswith("/"):
-            if tag == "p" or tag == "li":
-                depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 20), -1) if stack[i][0] not in INLINE), None)
-                if depth is not None and stack[depth][0] == tag:
-                    pop(depth)
+            if (tag == "p" or tag == "li") and outer and stack[outer[-1]][0] == tag:
+                pop(outer[-1])
             names = [tag]
             for found in NAMES.finditer(part[4]) if part[4] else ():
                 names += ["." + word for word in re.split(r"[\s_-]+", (found[1] or found[2] or found[3] or "").lower()) if word]
+            places[tag].append(len(stack))
+            if tag not in INLINE:
+                outer.append(len(stack))
             stack.append((tag, names))
             above.update(names)
     pieces.append(page[at:])

@@ -65,3 +65,11 @@ def test_deeply_nested_and_cut_off_pages():
     field = pages.trained_field()
     assert pages.main_text("<article><p>Start. " + "<b>" * 20_000 + "end." + "</i>" * 20_000, field) == "Start. end."
     assert pages.main_text("<article><p>All of it. <a href='", field).startswith("All of it.")
+
+
+@pytest.mark.parametrize("left_open", ["<tr><td>cell", "<font>word "])
+def test_closing_tags_reach_elements_at_any_depth(left_open):
+    page = "<aside><table>" + left_open * 300 + "</table></aside><article><p>" + "<i>" * 30 + "One.<p>Two.</article>"
+    one, two = pages.leaf_blocks(page)[-2:]
+    assert (one.text, two.text) == ("One.", "Two.")
+    assert one.above == {"article", "p", "i"} and two.above == {"article", "p"}
