@@ -3,6 +3,8 @@
 Every string of the wanted length belongs to the shard that the smallest hash
 among its short substrings picks, so all its occurrences meet there.  Strings
 whose smallest hash occurs once in the corpus cannot repeat and stay home.  A
+short substring that would bring too much text to one shard, such as a part of
+a common line, comes after all others, so its surroundings choose the shard.  A
 shard sorts the suffixes of what it was sent; neighbours with a long enough
 common prefix are repeats.
 """
@@ -15,16 +17,24 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.llm import chunks
 from kerbside.llm.chunks import Message, Texts
 from kerbside.llm.suffixes import suffixes_from_largest
 
 
+#: Marks the hashes of crowded substrings, which come after all others.
+LAST = np.uint64(1 << 63)
+
+
 class Pieces:
-    """Stretches of a chunk in which all strings of the wanted length have the same smallest hash."""
+    """Stretches of a chunk in which all strings of the wanted length have the same smallest hash.
 
-    def __init__(self, texts: Texts, length: int):
+    ``crowded`` has the sorted hashes of substrings that choose a shard only for strings without any other.
+    """
+
+    def __init__(self, texts: Texts, length: int, crowded: np.ndarray):
         short = min(24, max(1, length // 4))
         data = b"".join(texts.texts)
         self.data = np.frombuffer(data + bytes(length + 8), np.uint8)
@@ -35,7 +45,10 @@ class Pieces:
                 eight = eight & np.uint64((1 << 8 * (short - at)) - 1)
             hashes = (hashes ^ eight) * chunks.BASE
             hashes ^= hashes >> np.uint64(29)
-        each, span = hashes, length - short + 1
+        each, span = hashes >> np.uint64(1), length - short + 1
+        if len(crowded):
+            each[crowded[np.minimum(np.searchsorted(crowded, each), len(crowded) - 1)] == each] |= LAST
+        self.each, self.short = each[:n], short
         hashes = _sliding(np.minimum, each, span)
         fit = np.maximum(0, texts.lengths - length + 1)
         whole = chunks.covered(texts.starts, texts.starts + fit, n)
@@ -79,6 +92,35 @@ class Pieces:
         return found
 
 
+def crowded_substrings(table: DataFrame, length: int, most: int) -> np.ndarray:
+    """Sorted hashes of short substrings to pass over, so that no other one brings pieces of twice ``most`` bytes together.
+
+    A chunk tells only of keys with at least its share of ``most``; what all chunks leave out is less than ``most``.
+    """
+    share = most / max(1, table.count())
+    crowded = np.empty(0, np.uint64)
+    while True:
+        def weigh(batches: Iterator[pa.RecordBatch], crowded: np.ndarray = crowded) -> Iterator[pa.RecordBatch]:
+            for row in chunks.rows(batches):
+                pieces = Pieces(Texts(row["packed"]), length, crowded)
+                going = np.flatnonzero(~pieces.later & (pieces.keys < LAST))
+                _, which = np.unique(pieces.keys[going], return_inverse=True)
+                sizes = np.bincount(which, (pieces.ends - pieces.first)[going])
+                going = going[sizes[which] >= share]
+                # All substrings of these pieces are weighed, as the next ones of a common line would crowd in turn.
+                inside = chunks.covered(pieces.first[going], pieces.ends[going] - pieces.short + 1, len(pieces.each))
+                found, counts = np.unique(pieces.each[inside], return_counts=True)
+                weights = counts * (2 * length - pieces.short)
+                told = (weights >= share) & (found < LAST)
+                yield pa.RecordBatch.from_arrays([pa.array(found[told].astype(np.int64)), pa.array(weights[told])], ["key", "weight"])
+
+        more = table.mapInArrow(weigh, "key long, weight long").groupBy("key").agg(F.sum("weight").alias("weight")) \
+            .where(F.col("weight") >= most).select("key").collect()
+        if not more:
+            return crowded
+        crowded = np.sort(np.concatenate([crowded, np.array([r["key"] for r in more], np.uint64)]))
+
+
 def _sliding(best: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
     """The best of every ``span`` neighbouring values."""
     done = 1
@@ -101,14 +143,15 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``length`` is 8 at least.
     """
     table, parts = chunks.pack(docs)
+    crowded = crowded_substrings(table, length, chunks.PART_BYTES) if parts > 1 else np.empty(0, np.uint64)
 
     def smallest(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        pieces = Pieces(texts, length)
+        pieces = Pieces(texts, length, crowded)
         keys = np.concatenate([pieces.keys, pieces.keys[pieces.within]])
         return keys, np.ones(len(keys), bool)
 
     def send_pieces(texts: Texts, answers: list[bytes]) -> Message:
-        pieces = Pieces(texts, length)
+        pieces = Pieces(texts, length, crowded)
         dealt = chunks.deal(pieces.keys, parts)
         going = np.flatnonzero(~pieces.later & np.isin(dealt, chunks.told(answers)))
         part = dealt[going] >> np.uint64(24)
@@ -172,7 +215,7 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chunks.rows(batches):
             texts = Texts(row["packed"])
-            pieces = Pieces(texts, length)
+            pieces = Pieces(texts, length, crowded)
             runs = [chunks.unsqueeze(a).reshape(2, -1) for a in row["answers"] or []]
             runs.append(np.stack([pieces.first, pieces.ends - length + 1])[:, pieces.later])
             opened, closed = np.concatenate(runs, axis=1)

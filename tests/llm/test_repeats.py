@@ -49,5 +49,25 @@ def test_removed_bytes_equal_a_plain_search(texts, monkeypatch, length):
     assert len(found) == len(rows)
 
 
+def test_a_common_line_brings_no_crowd_together(texts):
+    rng = random.Random(5)
+    noise = lambda: "".join(rng.choices("abcdefghij ", k=150))
+    rows = [noise() + "This line of fifty characters stands in every text." + noise() for _ in range(400)]
+    table, _ = chunks.pack(texts(rows), 20_000)
+    packed = [chunks.Texts(r.packed) for r in table.collect()]
+
+    def largest(crowded):
+        sizes = {}
+        for own in packed:
+            pieces = repeats.Pieces(own, 100, crowded)
+            for key, size in zip(pieces.keys.tolist(), (pieces.ends - pieces.first).tolist()):
+                sizes[key] = sizes.get(key, 0) + size
+        return max(sizes.values())
+
+    most = 5000
+    assert largest(np.empty(0, np.uint64)) > 2 * most
+    assert largest(repeats.crowded_substrings(table, 100, most)) < 2 * most
+
+
 def test_no_documents(texts):
     assert repeats.drop_repeats(texts([])).count() == 0
