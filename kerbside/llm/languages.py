@@ -1,14 +1,15 @@
 """Language identification in two steps: the language family, then the language within it.
 
 Texts become weights of hashed letter triples.  Linear support vector machines,
-one per family against the rest, choose the family; within it, one per language
-against its relatives tells closely related languages apart.
+one per family against the rest, choose the family; within it, one for each pair
+of languages tells the two apart, and the language with most votes wins.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -72,16 +73,49 @@ class Choice:
         return self.labels[int(margins.argmax())], float(1 / odds.sum())
 
 
+@dataclass
+class Vote:
+    """One machine for each pair of labels, learnt from the rows of those two only; a positive margin is a vote for the first."""
+
+    labels: list[str]
+    pairs: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def learn(cls, x: np.ndarray, labels: np.ndarray) -> Vote:
+        names = sorted(set(labels))
+        pairs = list(combinations(range(len(names)), 2))
+        machines = []
+        for a, b in pairs:
+            own = (labels == names[a]) | (labels == names[b])
+            machines.append(separate(x[own], np.where(labels[own] == names[a], 1.0, -1.0)))
+        return cls(names, np.array(pairs, np.int64).reshape(-1, 2), np.array(machines).reshape(-1, x.shape[1] + 1))
+
+    def best(self, x: np.ndarray) -> tuple[str, float]:
+        """The label with most votes, of several the one with the larger margins, and how sure its machines are on average."""
+        if len(self.labels) == 1:
+            return self.labels[0], 1.0
+        margins = self.weights[:, :-1] @ x + self.weights[:, -1]
+        first, second = self.pairs.T
+        votes, sums = np.zeros(len(self.labels)), np.zeros(len(self.labels))
+        np.add.at(votes, np.where(margins > 0, first, second), 1)
+        np.add.at(sums, first, margins)
+        np.add.at(sums, second, -margins)
+        won = int(np.lexsort((sums, votes))[-1])
+        own = np.concatenate([margins[first == won], -margins[second == won]])
+        return self.labels[won], float(np.mean(1 / (1 + np.exp(-6 * own))))
+
+
 @dataclass
 class LanguageModel:
     families: Choice
-    within: dict[str, Choice]
+    within: dict[str, Vote]
 
     @classmethod
     def learn(cls, texts: list[str], languages: list[str], families: dict[str, str]) -> LanguageModel:
         x, languages = np.array([features(t) for t in texts]), np.array(languages)
         family = np.array([families.get(lang, lang) for lang in languages])
-        return cls(Choice.learn(x, family), {f: Choice.learn(x[family == f], languages[family == f]) for f in set(family)})
+        return cls(Choice.learn(x, family), {f: Vote.learn(x[family == f], languages[family == f]) for f in set(family)})
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not text or not LETTER.search(text):

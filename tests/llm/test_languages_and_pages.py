@@ -33,6 +33,14 @@ def test_languages_of_texts_never_seen(spark):
     assert kept.count() == len(rows) - 3
 
 
+def test_relatives_are_told_apart_in_pairs():
+    rng = random.Random(3)
+    texts = [(lang, sentence(rng, lang, 40)) for lang in SOUNDS for _ in range(30)]
+    model = languages.LanguageModel.learn([t for _, t in texts], [lang for lang, _ in texts], dict.fromkeys(SOUNDS, "one"))
+    assert len(model.within["one"].weights) == 6
+    assert all(model.predict(sentence(rng, lang, 40))[0] == lang for lang in SOUNDS for _ in range(10))
+
+
 def test_no_labels_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in languages.identify(docs).collect()] == ["und"]
