@@ -168,6 +168,11 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The documents that have a language, with their columns unchanged."""
+    """The documents that have a language, with their columns unchanged.
+
+    Those are the documents with a letter in their text, also where no labelled document is left to learn from.
+    """
     model = learn_languages(docs.where(~F.coalesce(held_out(), F.lit(False))))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(F.col("text"), model, docs)["lang"] != UNKNOWN)

@@ -47,6 +47,11 @@ def test_no_labels_no_language(spark):
     assert languages.identify(docs.limit(0)).count() == 0
 
 
+def test_documents_stay_where_none_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in languages.with_language(docs).collect()] == [1]
+
+
 def test_blocks_of_layouts_never_seen():
     field, right, blocks = pages.trained_field(), 0, 0
     for page, main in labelled_pages(150, seed=99):
