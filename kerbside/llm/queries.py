@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import copies, fingerprints, languages, mixing, pages, passages, personal, phrases, repeats, secrets, spans
+from kerbside.llm import copies, fingerprints, languages, manifest, mixing, pages, passages, personal, phrases, repeats, secrets, spans
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that repeat an earlier string of 100 bytes, and a digest of the bytes left."""
     return repeats.drop_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf, roots and proof of each document, and whether the proof still holds after some documents were altered.
+
+    Every seventh document or so gets a wrong ``n_chars`` after the manifest is made, to show that its proof then fails.
+    """
+    docs = _table(spark, data_dir, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars").cast("decimal(38,0)") + 1).otherwise(F.col("n_chars"))
+    found = manifest.leaf_digest(*[altered if c == "n_chars" else F.col(c) for c in manifest.FIELDS])
+    proofs = manifest.manifest(docs, {"found": found})
+    return proofs.withColumn("folded_root", manifest.fold(F.col("found"), F.col("steps"))).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
