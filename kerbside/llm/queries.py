@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import copies, fingerprints, languages, mixing, pages, passages, personal, phrases, repeats, secrets, spans
+from kerbside.llm import copies, fingerprints, languages, mixing, pages, passages, personal, phrases, repeats, secrets, spans, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that repeat an earlier string of 100 bytes, and a digest of the bytes left."""
     return repeats.drop_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from four fifths of the labelled ones, with the nearest examples."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
