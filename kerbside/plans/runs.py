@@ -14,8 +14,8 @@ from kerbside.operators import envelopes, exports, frames, health, metrics, sigh
 from kerbside.operators import zones as zone_ops
 from kerbside.plans import reports
 from kerbside.session import shared_folder
-from kerbside.sources import tables
-from kerbside.streaming import sinks
+from kerbside.sources import replay, tables
+from kerbside.streaming import jobs, sinks
 
 DEFAULT_GEOFENCE_ZONE = "s00-r1-l1"
 
@@ -322,3 +322,13 @@ def resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.envelope_rejects(tables.envelope_log(spark, data_dir))
+
+
+def replay_table(spark: SparkSession, data_dir: str, batches: int = replay.BATCHES) -> DataFrame:
+    """frame_log replayed as a stream in broker order; each record with the batch that delivered it."""
+    feed, folder = tables.frame_log(spark, data_dir), shared_folder(spark, "replayed")
+    stream = replay.replay(spark, replay.store_in_order(feed, ["broker_ts", "record_id"]), batches)
+    query = jobs.start_batch_copy(stream, f"{folder}/out", f"{folder}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    return jobs.read_batch_copy(spark, f"{folder}/out", feed.schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,6 +104,26 @@ def start_copy(records: DataFrame, folder: str, checkpoint: str, trigger: str |
     return _with_trigger(writer, trigger).start()
 
 
+def start_batch_copy(records: DataFrame, folder: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep a stream's rows unchanged, each with the number of the micro-batch that delivered it."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    return _with_trigger(records.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def read_batch_copy(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What ``start_batch_copy`` has kept, with ``batch``; empty before any batch."""
+    kept = StructType(schema.fields).add("batch", "long")
+    try:
+        return spark.read.schema(kept).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], kept)
+
+
 def _publish(messages: DataFrame, bootstrap_servers: str | None, topic_folder: str | None, batch_id: int) -> None:
     if bootstrap_servers:
         sinks.write_topics(messages, bootstrap_servers)
