@@ -1,25 +1,26 @@
 """Arrival windows that stay complete however late a delivery lands.
 
 A micro-batch takes the windows that its rows fall in, adds what earlier
-batches left there, and writes these windows whole under its batch id.  A
-window is what the last batch that touched it wrote.  A replayed batch looks
-at earlier batches only and overwrites its own folders, so results depend
-neither on the order of landing nor on the bounds of the batches.
+batches left there, and puts these windows back whole.  Windows lie in parts
+by minute, so a batch reads and writes only the minutes that it touches, and
+readers see all its windows change at once (see ``ledger``).  A replayed batch
+starts from what earlier batches left, so results depend neither on the order
+of landing nor on the bounds of the batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from kerbside.functions.text import HOUR_FOLDER_FORMAT, utc_text
+from kerbside.functions.text import MINUTE_FOLDER_FORMAT, utc_text
 from kerbside.operators import frames, metrics, tracks
 from kerbside.operators import zones as zone_ops
+from kerbside.streaming.ledger import Ledger
 
+#: A window table has one writer, the job that owns it.
+WRITER = "job"
 ROW_COLUMNS = ("delivery_id", "device_pos", "object_pos", "time_ms", "received_at", "vehicle_id", "lon", "lat", "speed",
                "hdq", "pitch", "lane_id", "road_id", "window_start", "window_end")
 
@@ -41,40 +42,42 @@ def lane_sightings(rows: DataFrame) -> DataFrame:
         "lane_id", "window_start", "window_end", "vehicle_id", F.explode("ends").alias("time_ms"))
 
 
-def _hour() -> F.Column:
-    return utc_text(F.col("window_start"), HOUR_FOLDER_FORMAT)
+def _minute() -> F.Column:
+    return utc_text(F.col("window_start"), MINUTE_FOLDER_FORMAT)
+
+
+def _table(spark: SparkSession, table: str) -> Ledger:
+    return Ledger(spark, table, ("minute",))
+
 
+def read_windows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Every window of a table as the last batch that touched it left it; empty before any write."""
+    held = _table(spark, table)
+    return held.read(schema, held.state()[1])
 
-def write_windows(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write whole windows under this batch, one folder per hour; a replay replaces them."""
-    (rows.withColumns({"hour": _hour(), "batch_id": F.lit(batch_id).cast("bigint")})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(table))
 
+def replace_windows(rows: DataFrame, table: str, minutes: list[str], batch_id: int) -> DataFrame:
+    """Put whole windows, all of the given minutes, into ``table``; return what it held of these windows before.
 
-def read_windows(spark: SparkSession, table: str, schema: StructType, hours: Iterable[str] = ("*",),
-                 before: int | None = None) -> DataFrame:
-    """Every window as the last batch (``before`` a given one) left it; empty before any write."""
-    stored_schema = StructType(schema.fields).add("batch_id", LongType())
-    try:
-        stored = spark.read.schema(stored_schema).parquet(f"{table}/hour={{{','.join(hours)}}}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = spark.createDataFrame([], stored_schema)
-    if before is not None:
-        stored = stored.filter(F.col("batch_id") < before)
-    last = stored.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(last, ["window_start", "batch_id"], "left_semi").select(*schema.names)
+    A replayed batch starts from what earlier batches left, so it comes to the same state.
+    """
+    held, slots = _table(rows.sparkSession, table), {f"minute={m}" for m in minutes}
+    before = held.read(rows.schema, [p for p, v in held.state(WRITER, batch_id)[1].items() if v["slot"] in slots])
+    touched = rows.select("window_start").distinct()
+    others = before.join(touched, "window_start", "left_anti").select(rows.columns)
+    now = {p: v for p, v in held.state()[1].items() if v["slot"] in slots}
+    held.commit(rows.unionByName(others).withColumn("minute", _minute()), now, WRITER, batch_id)
+    return before.join(touched, "window_start", "left_semi").select(rows.columns)
 
 
 def whole_windows(new: DataFrame, table: str, batch_id: int) -> tuple[DataFrame, list[str]]:
-    """All rows of the windows that new rows fall in, kept in ``table``, and the hours of these windows."""
+    """All rows of the windows that new rows fall in, kept in ``table``, and the minutes of these windows."""
     new = metrics.materialized(new)
-    hours = [row.hour for row in new.select(_hour().alias("hour")).distinct().collect()]
-    if not hours:
-        return new, hours
-    held = read_windows(new.sparkSession, table, new.schema, hours, before=batch_id)
-    touched = new.select("window_start").distinct()
-    whole = metrics.materialized(new.unionByName(held.join(touched, "window_start", "left_semi")))
-    write_windows(whole, table, batch_id)
-    return whole, hours
+    minutes = [row.minute for row in new.select(_minute().alias("minute")).distinct().collect()]
+    if not minutes:
+        return new, minutes
+    held = _table(new.sparkSession, table)
+    earlier = held.read(new.schema, [p for p, v in held.state(WRITER, batch_id)[1].items() if v["slot"][7:] in minutes])
+    whole = metrics.materialized(new.unionByName(earlier.join(new.select("window_start").distinct(), "window_start", "left_semi").select(new.columns)))
+    replace_windows(whole, table, minutes, batch_id)
+    return whole, minutes

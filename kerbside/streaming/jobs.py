@@ -217,14 +217,13 @@ def start_speed_job(deliveries: DataFrame, out_root: str, checkpoint: str, boots
     schema = StructType.fromDDL(SPEED_OUTPUT_SCHEMA)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows, hours = arrivals.whole_windows(
+        rows, minutes = arrivals.whole_windows(
             arrivals.arrival_rows(batch, lanes, text_col), f"{out_root}/arrivals", batch_id)
-        if not hours:
+        if not minutes:
             return
         speed = metrics.materialized(tracks.speed_delta(rows).withColumns(
             {"time": F.col("time_ms"), "id": F.col("vehicle_id"), "value": exports.speed_json()}).select(*schema.names))
-        arrivals.write_windows(speed, f"{out_root}/speed", batch_id)
-        known = arrivals.read_windows(batch.sparkSession, f"{out_root}/speed", schema, hours, before=batch_id)
+        known = arrivals.replace_windows(speed, f"{out_root}/speed", minutes, batch_id)
         messages = speed.exceptAll(known).select(F.lit(topic).alias("topic"), "value")
         _publish(messages, bootstrap_servers, None if bootstrap_servers else f"{out_root}/topics", batch_id)
 
@@ -247,10 +246,10 @@ def start_lane_delay_job(deliveries: DataFrame, lanes: DataFrame, out_root: str,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         sightings = arrivals.lane_sightings(arrivals.arrival_rows(batch, lanes, text_col))
-        rows, hours = arrivals.whole_windows(sightings, f"{out_root}/sightings", batch_id)
-        if hours:
+        rows, minutes = arrivals.whole_windows(sightings, f"{out_root}/sightings", batch_id)
+        if minutes:
             delays = metrics.delay_by_key(rows, ["lane_id", "window_start", "window_end"])
-            arrivals.write_windows(delays, f"{out_root}/delay", batch_id)
+            arrivals.replace_windows(delays, f"{out_root}/delay", minutes, batch_id)
 
     writer = deliveries.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()

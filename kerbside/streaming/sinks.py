@@ -1,20 +1,24 @@
 """Sinks: replay-safe metric tables, JDBC tables, topics, archives and the console.
 
 A micro-batch can be replayed after a failure.  Metric tables store the query
-and batch id with every row, and each batch overwrites only its own
-partition, so a replayed batch replaces what it wrote before instead of adding
-to it.
+and batch id with every row, so a replayed batch replaces what it wrote before
+instead of adding to it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections import Counter
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbside.plans.reports import range_condition, report_row
+from kerbside.functions.text import HOUR_FOLDER_FORMAT, utc_text
+from kerbside.plans.reports import EPOCH, range_condition, report_row
 from kerbside.schemas import REPORT_COLUMNS
 from kerbside.session import materialized
+from kerbside.streaming.ledger import Conflict, Ledger
 
 # Columns of each metric table, after the zone id.
 METRIC_TABLE_COLUMNS = {
@@ -25,74 +29,82 @@ METRIC_TABLE_COLUMNS = {
 }
 
 
-def _stored_schema() -> str:
+#: Parts that an hour of a metric may have before a batch merges them.
+CROWDED = 8
+BACKFILL = "backfill"
+
+
+def _stored_schema() -> StructType:
     cols = [f"{n} {t}" for n, t in REPORT_COLUMNS if n != "metric"]
-    return ", ".join(cols + ["query_id string", "batch_id bigint"])
+    return StructType.fromDDL(", ".join([*cols, "query_id string", "batch_id bigint", "metric string", "hour string"]))
 
 
-def metric_table_path(root: str, metric: str) -> str:
-    return f"{root}/metric={metric}"
+def _tables(spark: SparkSession, root: str) -> Ledger:
+    return Ledger(spark, root, ("metric", "hour"))
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stored metric rows without the blank ones of emptied batches; none before any write."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.filter(F.col("startTime").isNotNull() | F.col("timestamp").isNotNull())
+def _hour() -> F.Column:
+    """Hour of a row's window start or frame time."""
+    queued = utc_text(F.timestamp_millis(F.col("timestamp").try_cast("bigint")), HOUR_FOLDER_FORMAT)
+    return F.coalesce(F.replace(F.substring("startTime", 1, 13), F.lit(" "), F.lit("--")), queued, F.lit("none"))
+
+
+def _stored_rows(report: DataFrame, query_id: str, batch_id: int) -> DataFrame:
+    rows = report.withColumns({"query_id": F.lit(query_id), "batch_id": F.lit(int(batch_id)).cast("bigint"), "hour": _hour()})
+    return rows.select(_stored_schema().names)
 
 
 def read_metric_table(spark: SparkSession, root: str, metric: str) -> DataFrame:
     """One metric table with its own columns plus query_id and batch_id; empty before any write."""
-    df = _stored(spark, metric_table_path(root, metric), _stored_schema())
-    return df.select(*METRIC_TABLE_COLUMNS[metric], "query_id", "batch_id")
+    held = _tables(spark, root)
+    parts = [p for p, v in held.state()[1].items() if v["slot"].startswith(f"metric={metric}/")]
+    return held.read(_stored_schema(), parts).select(*METRIC_TABLE_COLUMNS[metric], "query_id", "batch_id")
 
 
 def write_metric_batch(report: DataFrame, root: str, query_id: str, batch_id: int,
                        metrics_to_write=tuple(METRIC_TABLE_COLUMNS)) -> None:
     """Write report rows into one table per metric, replacing this batch's earlier rows.
 
-    Each metric is a folder ``metric=<name>`` under ``root``, partitioned by
-    query_id and batch_id; one write covers all metrics and overwrites only
-    the partitions of this batch (dynamic overwrite), so a replayed batch
-    replaces its own rows.
+    The tables are divided by hour.  Each batch adds small parts; one that finds
+    an hour with many of them merges these with its own, so the number of files
+    follows the time covered and not the number of batches.  All changes of a
+    batch show at once, to readers and to other jobs on the same tables.
     """
-    rows = report.filter(F.col("metric").isin(list(metrics_to_write))).withColumns(
-        {"query_id": F.lit(query_id), "batch_id": F.lit(int(batch_id)).cast("bigint")}
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric", "query_id", "batch_id")
-        .parquet(root)
-    )
+    rows = _stored_rows(report.filter(F.col("metric").isin(list(metrics_to_write))), query_id, batch_id)
+    while True:
+        held = _tables(report.sparkSession, root)
+        parts = held.state()[1]
+        per_slot = Counter(v["slot"] for v in parts.values())
 
+        def rewritten(part: dict) -> bool:
+            low, high = part["batches"].get(query_id, (0, -1))
+            return low <= batch_id <= high or (per_slot[part["slot"]] >= CROWDED and part["slot"].split("/")[0][7:] in metrics_to_write)
 
-BACKFILL = "backfill"
+        drop = {p: v for p, v in parts.items() if rewritten(v)}
+        own = (F.col("query_id") == query_id) & (F.col("batch_id") == batch_id)
+        try:
+            return held.commit(rows.unionByName(held.read(_stored_schema(), drop).filter(~own)) if drop else rows, drop, query_id, batch_id)
+        except Conflict:
+            continue
 
 
 def replace_metric_range(report: DataFrame, root: str, start_ms: int | None = None, end_ms: int | None = None) -> None:
     """Write report rows of [start, end) in place of whatever the metric tables hold for that range.
 
-    Rows outside the range stay.  Only batches with rows in the range, and the
-    days that the report fills, are written again; a batch that loses all its
-    rows keeps a blank one, which readers skip.  Stop the streams that write to
-    ``root`` meanwhile.
+    Rows outside the range stay.  Only the hours of the range are read and
+    written again, and all of them change at once; streams may go on meanwhile.
     """
-    part = ["metric", "query_id", "batch_id"]
-    day = F.unix_date(F.coalesce(F.to_date(F.substring("startTime", 1, 10)),
-                                 F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("timestamp").cast("bigint") / 86_400_000).cast("int"))))
-    new = materialized(report.withColumns({"query_id": F.lit(BACKFILL), "batch_id": day.cast("bigint")}))
-    stored = _stored(report.sparkSession, root, f"metric string, {_stored_schema()}")
+    new = materialized(_stored_rows(report, BACKFILL, 0))
+    first, last = (None if ms is None else f"{EPOCH + timedelta(milliseconds=ms):%Y-%m-%d--%H}" for ms in (start_ms, end_ms))
     inside = F.coalesce(range_condition(start_ms, end_ms), F.lit(False))
-    emptied = materialized(stored.filter(inside).select(*part).distinct())
-    written = emptied.union(new.select(*part)).distinct()
-    kept = materialized(stored.filter(~inside).join(written, part, "left_semi").select(*new.columns))
-    rows = new.unionByName(kept).unionByName(emptied, allowMissingColumns=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(root)
+    while True:
+        held = _tables(report.sparkSession, root)
+        hours = {p: v["slot"].split("hour=")[1] for p, v in held.state()[1].items()}
+        drop = {p: v for p, v in held.state()[1].items() if p in hours and (first or "") <= hours[p] <= (last or "~")}
+        try:
+            return held.commit(new.unionByName(held.read(_stored_schema(), drop).filter(~inside)), drop, BACKFILL, 0)
+        except Conflict:
+            continue
 
 
 def read_metric_tables(spark: SparkSession, root: str, query_id: str | None = None) -> DataFrame:
