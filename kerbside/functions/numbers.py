@@ -15,21 +15,19 @@ _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _FOREIGN = "[dDfFxX]"
 
 
-def to_double(text: Column) -> Column:
-    """The double a text holds, or null when it holds none."""
-    return F.when(~text.rlike(_FOREIGN), text.try_cast("double"))
+def finite_or_null(text: Column) -> Column:
+    """The finite double that a text holds in decimal form; null when it is absent or holds none.
+
+    Most numbers have no letters, so the pattern is tried only where upper and lower case differ.
+    """
+    value = text.try_cast("double")
+    decimal = (F.lower(text) == F.upper(text)) | ~text.rlike(_FOREIGN)
+    return F.when((F.abs(value) < F.lit(float("inf"))) & decimal, value)
 
 
 def is_bad_number(text: Column) -> Column:
     """True when a present value is not a finite number (text, NaN or infinite)."""
-    d = to_double(text)
-    return text.isNotNull() & (d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))))
-
-
-def finite_or_null(text: Column) -> Column:
-    """The value as a finite double; null when absent or not a finite number."""
-    d = to_double(text)
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return text.isNotNull() & finite_or_null(text).isNull()
 
 
 def integer_text_value(text: Column) -> Column:

@@ -37,8 +37,15 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRU
 
 
 def parse_object(text: Column, schema) -> Column:
-    """Parse a text that should hold one JSON object and nothing else; see ``is_whole``."""
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), schemas.whole_text(schema), JSON_OPTIONS)
+    """Parse a text that should hold one JSON object and nothing else; see ``is_whole``.
+
+    The text is put into an object of two keys.  Text with keys of its own after
+    its object would add to these, so they are counted.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))
+    # Counting does not know the bare tokens that frames may hold for numbers.
+    keys = F.coalesce(F.json_object_keys(wrapped), F.json_object_keys(F.regexp_replace(wrapped, "-?(NaN|Infinity)", "0")))
+    return F.when(F.coalesce(F.size(keys) == 2, F.lit(True)), F.from_json(wrapped, schemas.whole_text(schema), JSON_OPTIONS))
 
 
 def _is_read(parsed: Column) -> Column:

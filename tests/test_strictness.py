@@ -93,3 +93,17 @@ def test_a_text_is_no_list_and_no_place(spark):
     rejected = frames.frame_rejects(raw).select("record_id", "reason", "object_pos").collect()
     assert sorted(map(tuple, rejected), key=str) == [
         (0, "missing_device_data", None), (1, "missing_object", None), (2, "missing_location", 0), (2, "missing_location", 2)]
+
+
+def test_keys_behind_the_object_make_a_text_unparsable(spark):
+    """Made-up records: one whole object each, then the same with something behind it."""
+    frame = '{"version":"1","time":"5","device_data":[{"device_name":"d","object":[{"id":"a","speed":%s}]}]}'
+    behind = ["", ',"x":1', ',"x":{"y":1}', ',"value":{}', ',"end":1', " {}", "}"]
+    texts = [(i, frame % speed + tail) for i, (speed, tail) in enumerate((s, t) for s in ("1.5", "NaN") for t in behind)]
+    frames_ok = {r.record_id: r.parse_ok for r in frames.decode_frames(spark.createDataFrame(texts, "record_id long, value string")).collect()}
+    assert frames_ok == {i: not behind[i % len(behind)] for i, _ in texts}
+    body = '{"vhost":"/","name":"n","payload":"{}"}'
+    bodies = spark.createDataFrame([(i, body + tail) for i, tail in enumerate(behind)], "envelope_id long, body string")
+    assert [r.parse_ok for r in envelopes.unwrap_envelopes(bodies).orderBy("envelope_id").collect()] == [not tail for tail in behind]
+    records = spark.createDataFrame([(i, "pose", '{"length":1}' + tail) for i, tail in enumerate(behind)], "entry_id long, kind string, value string")
+    assert [r.parse_ok for r in envelopes.decode_records(records).orderBy("entry_id").collect()] == [not tail for tail in behind]
