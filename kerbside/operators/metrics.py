@@ -21,9 +21,10 @@ zone's queue anchor to a stopped object.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import integer_text_value
@@ -75,14 +76,39 @@ def stop_bin(stop_m, settings: MetricSettings = DEFAULT):
     return F.expr(f"cast({stop_m} as bigint) div {settings.bin_m}").cast("int")
 
 
+def _seconds(interval: str) -> int:
+    number, unit = interval.split()
+    return int(number) * {"second": 1, "minute": 60, "hour": 3600}[unit.removesuffix("s")]
+
+
+def pane(settings: MetricSettings = DEFAULT) -> str:
+    """The longest stretch of time that every window holds whole or not at all."""
+    return f"{math.gcd(_seconds(settings.size), _seconds(settings.slide))} seconds"
+
+
+def by_pane(tagged: DataFrame, keys: list[str], time_col: str, settings: MetricSettings) -> DataFrame:
+    """Counts and first and last frame time per keys and window, each observation aggregated once.
+
+    Observations are reduced to panes first; only these few rows are copied into
+    the windows that hold their pane.
+    """
+    ends = {"n": F.count(F.lit(1)), "t_first": F.min("time_ms"), "t_last": F.max("time_ms")}
+    panes = tagged.groupBy(*keys, F.window(time_col, pane(settings))["start"].alias("_pane")).agg(*[v.alias(k) for k, v in ends.items()])
+    return in_windows(panes, "_pane", settings).groupBy(*keys, "window_start", "window_end").agg(
+        F.sum("n").alias("n"), F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last"))
+
+
 def metric_cells(tagged: DataFrame, time_col: str = "event_time",
                  settings: MetricSettings = DEFAULT) -> DataFrame:
     """Counts per (zone, window, vehicle, stop bin) with first and last frame time.
 
     ``tagged`` holds zone-matched observations with stop_m (see
     ``zones.with_distances``).  Works on streams too, given a watermark on
-    ``time_col``: the grouping keeps the window struct, which carries it.
+    ``time_col``: there the grouping keeps the window struct, which carries it.
     """
+    if not tagged.isStreaming:
+        cells = by_pane(tagged.withColumn("bin", stop_bin("stop_m", settings)), ["zone_id", "kind", "road_id", "vehicle_id", "bin"], time_col, settings)
+        return cells.select(*ZONE_KEYS, "vehicle_id", "bin", "n", "t_first", "t_last")
     windowed = tagged.withColumn("window", F.window(F.col(time_col), settings.size, settings.slide)).withColumn(
         "bin", stop_bin("stop_m", settings)
     )
@@ -109,9 +135,7 @@ def vehicle_dwell(cells: DataFrame) -> DataFrame:
 
 def dwell_of(tagged: DataFrame, time_col: str = "event_time", settings: MetricSettings = DEFAULT) -> DataFrame:
     """``vehicle_dwell`` straight from zone-matched observations, for metrics that need no stop bins."""
-    windowed = in_windows(tagged, time_col, settings)
-    return windowed.groupBy(*ZONE_KEYS, "vehicle_id").agg(
-        (F.max("time_ms") - F.min("time_ms")).alias("dwell_ms"), F.count(F.lit(1)).alias("sightings"))
+    return vehicle_dwell(by_pane(tagged, ["zone_id", "kind", "road_id", "vehicle_id"], time_col, settings))
 
 
 def zone_window_stats(cells: DataFrame) -> DataFrame:
@@ -119,14 +143,15 @@ def zone_window_stats(cells: DataFrame) -> DataFrame:
     return stats_from_dwell(vehicle_dwell(cells))
 
 
-def stats_from_dwell(dwell: DataFrame) -> DataFrame:
-    """``zone_window_stats`` from one row per zone, window and vehicle."""
+def stats_from_dwell(dwell: DataFrame, *more: Column) -> DataFrame:
+    """``zone_window_stats`` from one row per zone, window and vehicle, with any ``more`` aggregates of these rows."""
     return dwell.groupBy(*ZONE_KEYS).agg(
         F.count(F.lit(1)).alias("V"),
         F.sum("sightings").alias("N"),
         F.max("dwell_ms").alias("max_dwell"),
         F.min("dwell_ms").alias("min_dwell"),
         F.sum("dwell_ms").alias("sum_dwell"),
+        *more,
     )
 
 
@@ -151,53 +176,46 @@ def delay_from_stats(stats: DataFrame, settings: MetricSettings = DEFAULT) -> Da
     )
 
 
-def hot_bins(cells: DataFrame, stats: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
-    """Bins with more than N div (divisor * V) sightings, all vehicles pooled."""
-    bins = cells.groupBy(*ZONE_KEYS, "bin").agg(F.sum("n").alias("sightings"))
-    limits = stats.select(*ZONE_KEYS, F.expr(f"N div ({settings.crowd_divisor} * V)").alias("threshold"))
-    return bins.join(limits, list(ZONE_KEYS)).filter(F.col("sightings") > F.col("threshold")).drop("threshold")
-
+def hot_bins(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
+    """Per zone and window, ``hot``: the bins with more than N div (divisor * V) sightings, all vehicles pooled.
 
-def stop_count_columns(cells: DataFrame, stats: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
-    """stats with hot-bin count, avgStopNum and maxStopNum added."""
-    hot = hot_bins(cells, stats, settings)
-    hot_count = hot.groupBy(*ZONE_KEYS).agg(F.count(F.lit(1)).alias("hot"))
-    per_vehicle = (
-        cells.join(hot.select(*ZONE_KEYS, "bin"), [*ZONE_KEYS, "bin"])
-        .groupBy(*ZONE_KEYS, "vehicle_id")
-        .agg(F.count(F.lit(1)).alias("vehicle_hot"))
-        .groupBy(*ZONE_KEYS)
-        .agg(F.max("vehicle_hot").alias("max_hot"))
-    )
-    keys = list(ZONE_KEYS)
-    return (
-        stats.join(hot_count, keys, "left")
-        .join(per_vehicle, keys, "left")
-        .withColumns(
-            {
-                "avgStopNum": F.expr("coalesce(hot, 0) div V").cast("int"),
-                "maxStopNum": F.coalesce(F.col("max_hot"), F.lit(0)).cast("int"),
-            }
-        )
-    )
-
-
-def stop_count_from_cells(cells: DataFrame, stats: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
-    return with_labels(stop_count_columns(cells, stats, settings)).select(
+    Sightings per bin and per vehicle come from one pass.  A zone's bins lie
+    within its extent, so their list does not grow with traffic.
+    """
+    keys = [F.col(k) for k in ZONE_KEYS]
+    bins, vehicles = [*keys, F.col("bin")], [*keys, F.col("vehicle_id")]
+    pooled = cells.groupingSets([bins, vehicles], *keys, "bin", "vehicle_id").agg(F.sum("n").alias("sightings"), F.grouping("vehicle_id").alias("is_bin"))
+    is_bin = F.col("is_bin") == 1
+    listed = pooled.groupBy(*ZONE_KEYS).agg(
+        F.collect_list(F.when(is_bin, F.struct("bin", "sightings"))).alias("bins"),
+        F.count_if(~is_bin).alias("V"), F.sum(F.when(is_bin, F.col("sightings"))).alias("N"))
+    limit = F.expr(f"N div ({settings.crowd_divisor} * V)")
+    return listed.select(*ZONE_KEYS, F.filter("bins", lambda b: b["sightings"] > limit).alias("hot"))
+
+
+def stop_stats(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
+    """``zone_window_stats`` with avgStopNum and maxStopNum, by one join of the cells with their window's hot bins."""
+    is_hot = F.exists("hot", lambda b: b["bin"] == F.col("bin"))
+    per_vehicle = cells.join(hot_bins(cells, settings), list(ZONE_KEYS)).groupBy(*ZONE_KEYS, "vehicle_id").agg(
+        (F.max("t_last") - F.min("t_first")).alias("dwell_ms"), F.sum("n").alias("sightings"),
+        F.count_if(is_hot).alias("own_hot"), F.max(F.size("hot")).alias("hot"))
+    return stats_from_dwell(per_vehicle, F.max("own_hot").cast("int").alias("maxStopNum"), F.max("hot").alias("hot")).withColumn(
+        "avgStopNum", F.expr("hot div V").cast("int"))
+
+
+def stop_count_from_cells(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
+    return with_labels(stop_stats(cells, settings)).select(
         "zone_id", "startTime", "endTime", "maxStopNum", "avgStopNum", F.col("road_id").alias("roadId")
     )
 
 
-def hotspots_from_cells(cells: DataFrame, stats: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
-    return with_labels(hot_bins(cells, stats, settings)).select(
-        "zone_id", "startTime", "endTime", "bin", "sightings"
-    )
+def hotspots_from_cells(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
+    return with_labels(hot_bins(cells, settings)).select("zone_id", "startTime", "endTime", F.inline("hot"))
 
 
 def zone_metrics_from_cells(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
     """Volume, delay and stop count side by side, one row per zone and window."""
-    stats = zone_window_stats(cells)
-    return with_labels(stop_count_columns(cells, stats, settings)).withColumns(delay_columns(settings)).select(
+    return with_labels(stop_stats(cells, settings)).withColumns(delay_columns(settings)).select(
         "zone_id",
         "startTime",
         "endTime",

@@ -55,7 +55,7 @@ def report_from_cells(cells: DataFrame, volume_kinds, detail_kinds,
         detail_stats = stats.filter(F.col("kind").isin(list(detail_kinds)))
         detail_cells = cells.filter(F.col("kind").isin(list(detail_kinds)))
         parts.append(report_row(metrics.delay_from_stats(detail_stats, settings), "delay"))
-        parts.append(report_row(metrics.stop_count_from_cells(detail_cells, detail_stats, settings), "stops"))
+        parts.append(report_row(metrics.stop_count_from_cells(detail_cells, settings), "stops"))
     return union_all(parts)
 
 

@@ -107,10 +107,11 @@ def stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- metrics
 
 
-def _cells(spark: SparkSession, data_dir: str, swapped: bool = False) -> DataFrame:
-    """Metric cells, checkpointed as several branches of the query read them."""
+def _cells(spark: SparkSession, data_dir: str, swapped: bool = False, reused: bool = True) -> DataFrame:
+    """Metric cells, checkpointed when several branches of the query read them."""
     tagged = zone_ops.with_distances(_tagged(spark, data_dir), swapped=swapped)
-    return metrics.materialized(metrics.metric_cells(tagged))
+    cells = metrics.metric_cells(tagged)
+    return metrics.materialized(cells) if reused else cells
 
 
 def traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,18 +133,15 @@ def stop_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir)
-    return metrics.hotspots_from_cells(cells, metrics.zone_window_stats(cells))
+    return metrics.hotspots_from_cells(_cells(spark, data_dir, reused=False))
 
 
 def stop_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir)
-    return metrics.stop_count_from_cells(cells, metrics.zone_window_stats(cells))
+    return metrics.stop_count_from_cells(_cells(spark, data_dir))
 
 
 def stop_count_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir, swapped=True)
-    return metrics.stop_count_from_cells(cells, metrics.zone_window_stats(cells))
+    return metrics.stop_count_from_cells(_cells(spark, data_dir, swapped=True))
 
 
 def zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
