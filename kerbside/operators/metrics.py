@@ -76,14 +76,15 @@ def stop_bin(stop_m, settings: MetricSettings = DEFAULT):
     return F.expr(f"cast({stop_m} as bigint) div {settings.bin_m}").cast("int")
 
 
-def _seconds(interval: str) -> int:
+def seconds_of(interval: str) -> int:
+    """Seconds of an interval such as ``90 seconds`` or ``2 minutes``."""
     number, unit = interval.split()
     return int(number) * {"second": 1, "minute": 60, "hour": 3600}[unit.removesuffix("s")]
 
 
 def pane(settings: MetricSettings = DEFAULT) -> str:
     """The longest stretch of time that every window holds whole or not at all."""
-    return f"{math.gcd(_seconds(settings.size), _seconds(settings.slide))} seconds"
+    return f"{math.gcd(seconds_of(settings.size), seconds_of(settings.slide))} seconds"
 
 
 def by_pane(tagged: DataFrame, keys: list[str], time_col: str, settings: MetricSettings) -> DataFrame:

@@ -115,7 +115,7 @@ def start_batch_copy(records: DataFrame, folder: str, checkpoint: str, trigger:
 
 def read_batch_copy(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """What ``start_batch_copy`` has kept, with ``batch``; empty before any batch."""
-    kept = StructType(schema.fields).add("batch", "long")
+    kept = StructType(list(schema.fields)).add("batch", "long")
     try:
         return spark.read.schema(kept).parquet(folder)
     except AnalysisException as error:
@@ -261,15 +261,20 @@ REVISION_WINDOW = {"size": "60 seconds", "slide": "30 seconds", "delay": pipelin
 def start_revised_counts(records: DataFrame, zones: DataFrame, folder: str, checkpoint: str, text_col: str = "value",
                          trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
     """Observation counts per zone and window, published as a window closes and again as late rows revise it."""
-    counts = revisions.revised_counts(
-        frames.observation_rows(records, text_col), "zone_id", "event_time", **REVISION_WINDOW,
-        match=lambda obs: zone_ops.tag_zones(obs, zones))
-    rows = counts.select(
-        F.col("key").alias("zone_id"), utc_text(F.col("window_start")).alias("startTime"),
-        utc_text(F.col("window_end")).alias("endTime"), "revision", utc_text(F.col("fired_at")).alias("emitted_at"),
-        "count", "tag")
-    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, trigger).start()
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        obs = frames.observation_rows(batch, text_col).select("event_time", "lon", "lat")
+        revisions.revise_counts(obs, folder, batch_id, "zone_id", "event_time", **REVISION_WINDOW,
+                                match=lambda rows: zone_ops.tag_zones(rows, zones))
+
+    return _with_trigger(records.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def read_revised_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``start_revised_counts`` has published so far."""
+    return revisions.read_revisions(spark, folder).select(
+        F.col("key").alias("zone_id"), utc_text(F.col("window_start")).alias("startTime"), utc_text(F.col("window_end")).alias("endTime"),
+        "revision", utc_text(F.col("fired_at")).alias("emitted_at"), "count", "tag")
 
 
 def start_monitor_job(records: DataFrame, zones: DataFrame, out_root: str, checkpoint_root: str,

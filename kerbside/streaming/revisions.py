@@ -1,84 +1,81 @@
-"""Window counts that are revised by late rows: a first result, then updates.
+"""Window counts that late rows revise: a first result, then updates.
 
-Rows are counted per key and sliding event-time window.  A window fires its
-``first`` count once the watermark (max event time less ``delay``) passes its
-end; rows arriving after that but within ``lateness`` revise it, each revision
-emitted as ``updated`` with the new count; after end + lateness later rows are
-ignored.
-
-Spark drops rows older than its own watermark before a stateful function sees
-them, so the stream's watermark is set ``size + lateness`` further back than
-``delay``, and both firing points are shifted by the same amount into Spark's
-watermark terms.  State is one small row per key and window; it stays until
-Spark itself drops the window's rows, so a window never starts anew.
+Each micro-batch is counted per key and sliding window and added to the counts
+of the windows still open.  A window is published once the watermark, the
+latest event time seen less ``delay``, reaches its end; rows that come later but
+within ``lateness`` publish it again with the new count, and still later ones
+are ignored.  Open counts, watermark and published rows change in one commit (see
+``ledger``), so a job that stops between two batches neither repeats nor skips a
+revision, and a replayed batch starts from what the batches before it left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from kerbside.functions.text import HOUR_FOLDER_FORMAT, utc_text
+from kerbside.operators.metrics import seconds_of
+from kerbside.session import materialized
+from kerbside.streaming.ledger import Ledger
 
-OUTPUT_SCHEMA = ("key string, window_start timestamp, window_end timestamp, revision int, count bigint, "
-                 "tag string, fired_at timestamp")
-STATE_SCHEMA = "count long, revision int"
+SCHEMA = StructType()
+for _name, _type in (("key", "string"), ("window_start", "timestamp"), ("window_end", "timestamp"), ("revision", "integer"), ("count", "long"),
+                     ("fired_at", "timestamp"), ("kind", "string"), ("hour", "string")):
+    SCHEMA.add(_name, _type)
+WRITER = "revisions"
+#: Parts that an hour of published rows may have before a batch merges them.
+CROWDED = 8
 
 
-def _seconds(interval: str) -> int:
-    number, unit = interval.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(float(number) * scale)
+def read_revisions(spark: SparkSession, table: str) -> DataFrame:
+    """All published counts: ``revision`` 0 is tagged ``first``, later ones ``updated``."""
+    held = Ledger(spark, table, ("kind", "hour"))
+    published = held.read(SCHEMA, [p for p, v in held.state()[1].items() if v["slot"].startswith("kind=published/")])
+    return published.drop("kind", "hour").withColumn("tag", F.when(F.col("revision") == 0, F.lit("first")).otherwise(F.lit("updated")))
 
 
-def revised_counts(rows: DataFrame, key_col: str, time_col: str, size: str = "60 seconds",
-                   slide: str = "30 seconds", delay: str = "2 seconds", lateness: str = "10 seconds",
-                   match: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """Streaming (key, window, revision, count, tag, fired_at) rows: ``first`` (revision 0), then ``updated`` ones.
+def revise_counts(rows: DataFrame, table: str, batch_id: int, key_col: str, time_col: str, size: str = "60 seconds",
+                  slide: str = "30 seconds", delay: str = "2 seconds", lateness: str = "60 seconds",
+                  match: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Count one micro-batch into ``table`` and publish the windows that it closes or revises.
 
     All rows advance the time; ``match`` then turns them into the rows to count.
     """
-    size_ms = _seconds(size) * 1000
-    lateness_ms = _seconds(lateness) * 1000
-    shift_ms = size_ms + lateness_ms
-    spark_delay = f"{_seconds(delay) + _seconds(size) + _seconds(lateness)} seconds"
-    windowed = (
-        match(rows.withWatermark(time_col, spark_delay))
-        .withColumn("_w", F.window(F.col(time_col), size, slide))
-        .select(
-            F.col(key_col).cast("string").alias("key"),
-            F.col("_w")["start"].alias("window_start"),
-            F.col("_w")["end"].alias("window_end"),
-            F.col(time_col),
-        )
-    )
+    rows = materialized(rows)
+    held = Ledger(rows.sparkSession, table, ("kind", "hour"))
+    before, now = held.state(WRITER, batch_id)[1], held.state()[1]
+    per_slot = Counter(v["slot"] for v in before.values())
+    rewritten = {p for p, v in before.items() if v["slot"].startswith("kind=open/") or per_slot[v["slot"]] >= CROWDED}
+    kept = materialized(held.read(SCHEMA, rewritten))
 
-    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        key, start, end = group
-        start_ms = int(pd.Timestamp(start).value // 1_000_000)
-        end_ms = int(pd.Timestamp(end).value // 1_000_000)
-        # Points of the stream's watermark; a timeout fires once the watermark is
-        # past its timestamp, hence the 1 ms.
-        first_at, expire_at, forget_at = end_ms - shift_ms - 1, start_ms - 1, end_ms - 1
-        watermark = state.getCurrentWatermarkMs()
-        count, revision = state.get if state.exists else (0, -1)
-        new = 0 if state.hasTimedOut else sum(len(b) for b in batches)
-        if revision < 0 and watermark > first_at or revision >= 0 and new and watermark <= expire_at:
-            count, revision = count + new, revision + 1
-            yield pd.DataFrame({
-                "key": [key], "window_start": [start], "window_end": [end], "revision": [revision], "count": [count],
-                "tag": ["updated" if revision else "first"], "fired_at": [pd.Timestamp.now(tz="UTC").tz_localize(None)]})
-        elif revision < 0:
-            count += new
-        if watermark >= forget_at:
-            if state.exists:
-                state.remove()
-            return
-        state.update((count, revision))
-        state.setTimeoutTimestamp(max(first_at if revision < 0 else forget_at, watermark + 1))
+    # The row of no window holds the watermark.
+    passed = kept.where("window_start is null").agg(F.max(F.unix_millis("window_end"))).first()[0]
+    latest = rows.agg(F.max(F.unix_millis(time_col))).first()[0]
+    known = [ms for ms in (passed, None if latest is None else latest - 1000 * seconds_of(delay)) if ms is not None]
+    if not known:
+        return
+    watermark, end = max(known), F.unix_millis("window_end")
+    closed_at = end + 1000 * seconds_of(lateness)
 
-    return windowed.groupBy("key", "window_start", "window_end").applyInPandasWithState(
-        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    window = F.window(time_col, size, slide)
+    new = match(rows).groupBy(F.col(key_col).cast("string").alias("key"), window.alias("w")).agg(F.count(F.lit(1)).alias("count")).select(
+        "key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.lit(-1).alias("revision"), "count", F.col("count").alias("new"))
+    if passed is not None:
+        new = new.where(closed_at > passed)
+    opened = kept.where("kind = 'open' and window_start is not null").select(
+        "key", "window_start", "window_end", "revision", "count", F.lit(0).cast("long").alias("new"))
+    counts = opened.unionByName(new).groupBy("key", "window_start", "window_end").agg(
+        F.max("revision").alias("revision"), F.sum("count").alias("count"), F.sum("new").alias("new"))
+    due = F.when(F.col("revision") < 0, end <= watermark).otherwise(F.col("new") > 0)
+    kinds = F.array_compact(F.array(F.when(closed_at > watermark, F.lit("open")), F.when(due, F.lit("published"))))
+    changed = counts.select("key", "window_start", "window_end", (F.col("revision") + due.cast("int")).alias("revision"), "count",
+                            F.current_timestamp().alias("fired_at"), F.explode(kinds).alias("kind"))
+    mark = rows.sparkSession.range(1).select(F.timestamp_millis(F.lit(watermark)).alias("window_end"), F.lit("open").alias("kind"))
+    hour = F.when(F.col("kind") == "open", F.lit("all")).otherwise(utc_text(F.col("window_start"), HOUR_FOLDER_FORMAT))
+    result = changed.unionByName(mark, allowMissingColumns=True).withColumn("hour", hour).unionByName(kept.where("kind = 'published'"))
+    held.commit(result.select(SCHEMA.names), {p: v for p, v in now.items() if p in rewritten or p not in before}, WRITER, batch_id)

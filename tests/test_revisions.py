@@ -1,59 +1,73 @@
 """Revised window counts: a first count when the window closes, then updates from late rows."""
 
-import os
-import tempfile
-import time
 from datetime import datetime, timedelta, timezone
 
-from kerbside.streaming.revisions import revised_counts
+from pyspark.sql import functions as F
+
+from kerbside.operators import frames, metrics
+from kerbside.operators import zones as zone_ops
+from kerbside.session import fresh_folder
+from kerbside.sources import replay, tables
+from kerbside.streaming import jobs
+from kerbside.streaming.revisions import read_revisions, revise_counts
 
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def test_first_then_updated_then_dropped(spark):
-    work = tempfile.mkdtemp(prefix="kerbside-revisions-")
-    landed = os.path.join(work, "landed")
-    os.makedirs(landed)
-    schema = "key string, ts timestamp"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landed)
-    out = revised_counts(stream, "key", "ts", size="10 seconds", slide="10 seconds", delay="2 seconds",
-                         lateness="10 seconds")
-    query = (out.writeStream.format("memory").queryName("revisions").outputMode("append")
-             .option("checkpointLocation", os.path.join(work, "checkpoint")).start())
-    step = 0
-
-    def add(seconds):
-        nonlocal step
-        step += 1
-        # Made-up rows for the test: one key, given event times.
-        df = spark.createDataFrame([("k", BASE + timedelta(seconds=s)) for s in seconds], schema).coalesce(1)
-        tmp = os.path.join(work, f"tmp-{step}")
-        df.write.parquet(tmp)
-        for name in os.listdir(tmp):
-            if name.startswith("part-"):
-                target = os.path.join(landed, f"step-{step:03d}.parquet")
-                os.link(os.path.join(tmp, name), target)
-                stamp = time.time() + step
-                os.utime(target, (stamp, stamp))
-        query.processAllAvailable()
-
-    def seen():
-        rows = spark.sql("select window_start, count, tag from revisions").collect()
-        return sorted((int((r.window_start.replace(tzinfo=timezone.utc) - BASE).total_seconds()), r["count"], r.tag)
-                      for r in rows)
-
-    try:
-        add([1, 4])
-        assert seen() == []
-        add([12])
-        assert seen() == [(0, 2, "first")]
-        add([5])
-        assert seen() == [(0, 2, "first"), (0, 3, "updated")]
-        add([31])
-        assert seen() == [(0, 2, "first"), (0, 3, "updated"), (10, 1, "first")]
-        # Too late for the window, whether Spark has dropped the row by itself (6) or not yet (9.5).
-        add([6])
-        add([9.5])
-        assert seen() == [(0, 2, "first"), (0, 3, "updated"), (10, 1, "first")]
-    finally:
-        query.stop()
+    table, steps = fresh_folder(spark, "revisions"), []
+
+    def add(*seconds, batch=None):
+        """Count made-up rows of one key at the given event times; ``batch`` replays an earlier one."""
+        rows = spark.createDataFrame([("k", BASE + timedelta(seconds=s)) for s in seconds], "key string, ts timestamp")
+        if batch is None:
+            steps.append(seconds)
+        revise_counts(rows, table, len(steps) - 1 if batch is None else batch, "key", "ts", size="10 seconds", slide="10 seconds", lateness="10 seconds")
+        return sorted((int((r.window_start.replace(tzinfo=timezone.utc) - BASE).total_seconds()), r.revision, r["count"], r.tag)
+                      for r in read_revisions(spark, table).collect())
+
+    assert add() == []
+    assert add(1, 4) == []
+    first = [(0, 0, 2, "first")]
+    assert add(12) == first
+    assert add(12, batch=2) == first
+    updated = first + [(0, 1, 3, "updated")]
+    assert add(5) == updated
+    assert add(5, batch=3) == updated
+    closed = updated + [(10, 0, 1, "first")]
+    assert add(31) == closed
+    assert add(6, 9.5) == closed  # too late for the window
+    late = sorted(closed + [(10, 1, 2, "updated")])
+    assert add(31, 41, 12) == late  # just in time for its window, though a later row comes with it
+    assert add(60) == late + [(30, 0, 2, "first"), (40, 0, 1, "first")]
+
+
+def test_counts_of_the_stored_feed_stay_within_their_bounds(spark, data_root):
+    """The first count holds all that was on time, the last one all that was not too late, and no count holds more than there is."""
+    folder, out = f"{data_root}/sf0.001", fresh_folder(spark, "revised")
+    feed, zones = tables.frame_log(spark, folder), tables.zones(spark, folder)
+    query = jobs.start_revised_counts(replay.replay(spark, replay.store_in_order(feed, ["broker_ts", "record_id"]), 5), zones, out + "/out",
+                                      out + "/checkpoint", trigger=None)
+    query.processAllAvailable()
+    query.stop()
+    published = {}
+    for r in jobs.read_revised_counts(spark, out + "/out").collect():
+        published.setdefault((r.zone_id, r.startTime), {})[r.revision] = r["count"]
+
+    obs = frames.observation_rows(feed).select("record_id", "broker_ts", "time_ms", "event_time", "lon", "lat")
+    before, latest = {}, 0  # the latest frame time of earlier records
+    for r in obs.groupBy("broker_ts", "record_id").agg(F.max("time_ms").alias("ms")).orderBy("broker_ts", "record_id").collect():
+        before[r.record_id], latest = latest, max(latest, r.ms)
+    windows = {}
+    counted = metrics.with_labels(metrics.in_windows(zone_ops.tag_zones(obs, zones)))
+    for r in counted.select("zone_id", "startTime", F.unix_millis("window_end").alias("end"), "record_id").collect():
+        windows.setdefault((r.zone_id, r.startTime, r.end), []).append(before[r.record_id])
+    closed = {key: seen for key, seen in windows.items() if key[2] + 2_000 <= latest}
+    assert closed and set(published) <= {key[:2] for key in closed}
+    for (zone, start, end), seen in closed.items():
+        on_time, in_time = sum(ms < end + 2_000 for ms in seen), sum(ms < end + 62_000 for ms in seen)
+        counts = published.get((zone, start))
+        assert counts or not in_time
+        if counts:
+            assert sorted(counts) == list(range(len(counts))) and sorted(set(counts.values())) == [counts[i] for i in range(len(counts))]
+            assert max(on_time, 1) <= counts[0] and in_time <= counts[len(counts) - 1] <= len(seen)
