@@ -24,6 +24,8 @@ from kerbside.session import shared_folder
 
 #: Columns of a document that its leaf covers.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+#: Languages up to which their roots and proofs, a few hundred bytes each, are sent to every task.
+FEW_TREES = 10_000
 #: Levels of a tree that one task builds at a time, over at most two to this power neighbouring nodes.
 LEVELS = 10
 STEP = "struct<before:binary,after:binary>"
@@ -135,6 +137,8 @@ def manifest(docs: DataFrame, keep: dict[str, Column] | None = None, levels: int
     roots, high = prove(tops.select(F.col("all").alias("tree"), F.col("trees").alias("size"), F.col("tree").alias("place"), F.col("subroot").alias("digest")))
     none = F.array().cast(f"array<{STEP}>")
     tops = tops.join(roots.withColumnRenamed("tree", "all"), "all").join(
-        high.select(F.col("place").alias("tree"), F.col("steps").alias("high")), "tree", "left")
-    return leaves.join(low, ["tree", "place"], "left").join(tops.select("tree", "subroot", "root", "high"), "tree").select(
+        high.select(F.col("place").alias("tree"), F.col("steps").alias("high")), "tree", "left").select("tree", "subroot", "root", "high")
+    if trees.count() <= FEW_TREES:  # so that a common language's documents are not dealt to one task
+        tops = F.broadcast(tops)
+    return leaves.join(low, ["tree", "place"], "left").join(tops, "tree").select(
         "doc_id", *keep, "leaf", "subroot", "root", F.concat(F.coalesce("steps", none), F.coalesce("high", none)).alias("steps"))
