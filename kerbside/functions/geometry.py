@@ -45,10 +45,18 @@ def edge_crosses(x: Column, y: Column, e: Column) -> Column:
     return F.when(in_range, F.when(x_cross < x, F.lit(1)).otherwise(F.lit(0))).otherwise(F.lit(0))
 
 
-def inside_polygon(x: Column, y: Column, edges: Column) -> Column:
-    """Even-odd containment of (x, y) in the polygon given by its edge array."""
-    crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + edge_crosses(x, y, e))
-    return F.pmod(crossings, F.lit(2)) == F.lit(1)
+def crossings(x: Column, y: Column, edges: Column, start: Column | int = 0) -> Column:
+    """``start`` and the number of edges that the ray from (x, y) crosses."""
+    first = F.lit(start) if isinstance(start, int) else start
+    return F.aggregate(edges, first, lambda acc, e: acc + edge_crosses(x, y, e))
+
+
+def inside_polygon(x: Column, y: Column, edges: Column, start: Column | int = 0) -> Column:
+    """Even-odd containment of (x, y) in the polygon given by its edge array.
+
+    ``start`` counts edges that are known to be crossed and left out of the array.
+    """
+    return F.pmod(crossings(x, y, edges, start), F.lit(2)) == F.lit(1)
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,

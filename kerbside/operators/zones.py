@@ -3,14 +3,17 @@
 Zones (crossings, approach roads and lanes) are a table, not constants, and
 they overlap, so matching is a theta join: an observation gets one row per zone
 that contains it.  To keep the join an equi-join at any number of zones, each
-zone's bounding box is cut into grid cells of ``cell_deg`` degrees and each
-observation looks up only the cell it lies in; the exact even-odd test runs on
-those few candidates.  Spark broadcasts the cell table while its size in bytes allows;
-beyond that the join shuffles on the cell key and AQE splits hot cells.
+zone is cut into the grid cells of a tree (see ``kerbside.operators.cells``) and
+each observation looks up only the cells it lies in; the exact even-odd test
+runs on those few candidates and on the edges near the cell.  Spark broadcasts
+the cell table while its size in bytes allows; beyond that the join shuffles on
+the cell key and AQE splits hot cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from kerbside.functions.geometry import (
     point_distance_m,
     polygon_edges,
 )
+from kerbside.operators import cells
 
 DEFAULT_CELL_DEG = 0.002
 
@@ -44,19 +48,14 @@ def prepare_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def _cell(value: Column, cell_deg: float) -> Column:
-    return F.floor(value / F.lit(cell_deg)).cast("bigint")
+def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, levels: int = cells.LEVELS) -> DataFrame:
+    """Zones cut into cells: one row per zone and cell that holds some of its area."""
+    return cells.cut(prepare_zones(zones).filter(F.size("edges") > 0), cell_deg, levels)
 
 
-def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """One row per (zone, grid cell) that the zone's bounding box touches."""
-    prepared = prepare_zones(zones).filter(F.size("edges") > 0)
-    with_x = prepared.withColumn(
-        "cell_x", F.explode(F.sequence(_cell(F.col("min_x"), cell_deg), _cell(F.col("max_x"), cell_deg)))
-    )
-    return with_x.withColumn(
-        "cell_y", F.explode(F.sequence(_cell(F.col("min_y"), cell_deg), _cell(F.col("max_y"), cell_deg)))
-    )
+def _in_zone(lon: Column, lat: Column, z: Callable[[str], Column]) -> Column:
+    in_box = (lon >= z("min_x")) & (lon <= z("max_x")) & (lat >= z("min_y")) & (lat <= z("max_y"))
+    return in_box & inside_polygon(lon, lat, z("edges"), z("crossed"))
 
 
 def tag_zones(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
@@ -66,18 +65,10 @@ def tag_zones(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_D
     anchor_y) to the observation columns.  Observations in no zone, or with
     no position, give no row.
     """
-    cells = zone_cells(zones, cell_deg)
-    keyed = obs.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns(
-        {"cell_x": _cell(F.col("lon"), cell_deg), "cell_y": _cell(F.col("lat"), cell_deg)}
-    )
     lon, lat = F.col("lon"), F.col("lat")
-    in_box = (
-        (lon >= F.col("min_x")) & (lon <= F.col("max_x")) & (lat >= F.col("min_y")) & (lat <= F.col("max_y"))
-    )
-    joined = keyed.join(cells, ["cell_x", "cell_y"], "inner").filter(in_box)
-    return joined.filter(inside_polygon(lon, lat, F.col("edges"))).drop(
-        "cell_x", "cell_y", "edges", "min_x", "max_x", "min_y", "max_y"
-    )
+    keyed = obs.filter(lon.isNotNull() & lat.isNotNull()).withColumn("cell", F.explode(cells.around(lon, lat, cell_deg)))
+    joined = keyed.join(zone_cells(zones, cell_deg), "cell", "inner")
+    return joined.filter(_in_zone(lon, lat, F.col)).drop("cell", "edges", "crossed", "min_x", "max_x", "min_y", "max_y")
 
 
 def geofence(obs: DataFrame, zones: DataFrame, zone_id: str, **kwargs) -> DataFrame:
@@ -108,29 +99,18 @@ def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CEL
     Lane ids compare as SQL ``min`` does: a lane listed without an id is taken
     only when no lane with an id contains the point.
 
-    Lanes are grouped per grid cell into a candidate array, and every
-    observation looks up its cell with a left equi-join (at most one match per
-    row), so the row count is kept and no shuffle of the observations is needed
-    while the cell table is broadcast.
+    Lanes are short, so cells of one size do.  They are grouped per cell into a
+    candidate array, and every observation looks up its cell with a left
+    equi-join (at most one match per row), so the row count is kept and no
+    shuffle of the observations is needed while the cell table is broadcast.
     """
     lanes = zones.filter(F.col("kind") == F.lit("lane"))
-    candidates = (
-        zone_cells(lanes, cell_deg)
-        .groupBy("cell_x", "cell_y")
-        .agg(
-            F.collect_list(
-                F.struct("lane_id", "road_id", "min_x", "max_x", "min_y", "max_y", "edges")
-            ).alias("_lanes")
-        )
-    )
+    lane = F.struct("lane_id", "road_id", "min_x", "max_x", "min_y", "max_y", "edges", "crossed")
+    candidates = zone_cells(lanes, cell_deg, levels=1).groupBy("cell").agg(F.collect_list(lane).alias("_lanes"))
     lon, lat = F.col("lon"), F.col("lat")
-    keyed = obs.withColumns({"cell_x": _cell(lon, cell_deg), "cell_y": _cell(lat, cell_deg)})
-    joined = keyed.join(candidates, ["cell_x", "cell_y"], "left")
-    hits = F.filter(
-        F.col("_lanes"),
-        lambda z: (lon >= z["min_x"]) & (lon <= z["max_x"]) & (lat >= z["min_y"]) & (lat <= z["max_y"])
-        & inside_polygon(lon, lat, z["edges"]),
-    )
+    keyed = obs.withColumn("cell", cells.around(lon, lat, cell_deg, levels=1)[0])
+    joined = keyed.join(candidates, "cell", "left")
+    hits = F.filter(F.col("_lanes"), lambda z: _in_zone(lon, lat, lambda name: z[name]))
     # Smallest lane id first; a lane without an id only wins when it is the sole match.
     best = F.array_min(
         F.transform(
@@ -145,4 +125,4 @@ def assign_lanes(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CEL
             "lane_id": F.when(none, zero).otherwise(F.col("_best")["l"]),
             "road_id": F.when(none, zero).otherwise(F.col("_best")["r"]),
         }
-    ).drop("_best", "_lanes", "cell_x", "cell_y")
+    ).drop("_best", "_lanes", "cell")
