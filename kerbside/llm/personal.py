@@ -56,8 +56,7 @@ def _base_spans(text: Column) -> Column:
 
 
 def _other_tokens(text: Column, known: Column) -> Column:
-    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
-    return F.filter(spans.matches(text, TOKEN, "id"), apart)
+    return spans.apart(spans.matches(text, TOKEN, "id"), known)
 
 
 def _trusted_values(contexts: DataFrame, rounds: int, min_seeds: int, min_score: float) -> DataFrame:

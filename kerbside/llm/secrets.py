@@ -30,10 +30,9 @@ def _base_spans(text: Column) -> Column:
 
 def _bare_tokens(text: Column, known: Column) -> Column:
     def looks_random(s: Column) -> Column:
-        return (s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]") & s["value"].rlike("[0-9]")
-                & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
+        return s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]") & s["value"].rlike("[0-9]")
 
-    return F.filter(spans.matches(text, TOKEN, "token"), looks_random)
+    return spans.apart(F.filter(spans.matches(text, TOKEN, "token"), looks_random), known)
 
 
 def _secret_value(span: Column) -> Column:

@@ -4,8 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbside.llm import personal, secrets
+from kerbside.llm import personal, secrets, spans
 
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -49,12 +50,29 @@ PERSONAL_PIECES = ["a", "b.c", "@", "x-y", ".", "com", "%", "+", "12", "255", "2
 @pytest.mark.parametrize("find, brute, pieces", [(secrets.find_secrets, brute_secrets, SECRET_PIECES),
                                                  (personal.find_personal_data, brute_personal, PERSONAL_PIECES)])
 def test_base_spans_equal_python_matches(texts, find, brute, pieces):
-    rows = noise(pieces, 1) + [None, "", "x" * 50_000, "1 2 " * 5_000, "a@" + "b." * 3_000 + "c"]
+    rows = noise(pieces, 1) + ["".join(noise(pieces, 2)), None, "", "x" * 50_000, "1 2 " * 5_000, "a@" + "b." * 3_000 + "c"]
     found = {r.doc_id: {(s.kind, s.start, s.end) for s in r.base} for r in find(texts(rows)).collect()}
     assert len(found) == len(rows)
     assert found == {i: brute(text or "") for i, text in enumerate(rows)}
 
 
+def test_spans_of_long_texts_know_what_stands_before_them(texts):
+    # Made-up addresses.
+    text = "é ".join(f"write {'to ' * (i % 40)}u{i}@example.org" for i in range(1000))
+    [row] = personal.find_personal_data(texts([text])).collect()
+    assert len(row.base) == 1000
+    assert all(s.value == text[s.start:s.end] and s.before == text[max(0, s.start - 64):s.start] for s in row.base)
+
+
+def test_spans_apart_from_known_ones(spark):
+    rng = random.Random(6)
+    some = lambda n, most: [(a, a + rng.randint(1, most), "k", "", "") for a in (rng.randrange(20_000) for _ in range(n))]
+    rows = [(some(700, 9), some(900, 30)), (some(5, 9), []), ([], some(5, 9))]
+    found = spark.createDataFrame(rows, f"own {spans.SPAN}, known {spans.SPAN}").select(spans.apart(F.col("own"), F.col("known")).alias("free"))
+    assert sorted([tuple(s) for s in r.free] for r in found.collect()) == sorted(
+        [s for s in own if not any(k[0] < s[1] and k[1] > s[0] for k in known)] for own, known in rows)
+
+
 def test_copied_credentials_are_examples_and_owned_ones_live(spark):
     shared, own = "token = 'exampleExample123'", "secret: onlyHere98765"
     rows = [(i, shared, f"owner{i}") for i in range(5)] + [(9, own, "owner1"), (9, own, "owner1")]
