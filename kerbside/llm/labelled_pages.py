@@ -6,8 +6,10 @@ import random
 
 #: Layouts: wrappers from the outside in, and whether what they hold is main text.  A number asks for that many paragraphs.
 MAIN = ["article", "main", "main/article", "div.content/article", "div.post-content", "div#main-content", "section.article-body", "div.entry",
-        "article/section", "div.page/main/section", "article.post/div.text", "div.story", "div.wrapper/article"]
-BEFORE = ["nav/ul/li/a", "header/h1", "header/p", "div.menu/a", "div.nav/ul/li/a", "div.cookie-notice/p", "div.ad", "div.banner", "div.header/p",
+        "article/section", "div.page/main/section", "article.post/div.text", "div.story", "div.wrapper/article",
+        # Wrappers that say nothing, and none at all.
+        "", "", "", "div", "div", "div/div", "section", "div.row/div.col", "table/tr/td"]
+BEFORE = ["nav/ul/li/a", "nav/a", "nav", "div.navbar/a", "header/h1", "header/p", "div.menu/a", "div.nav/ul/li/a", "div.cookie-notice/p", "div.ad", "div.banner", "div.header/p",
           "ul.breadcrumb/li/a", "div.notice", "form.search/label", "div.advert/p", "div.consent/p", "div.topbar/span", "div.alert/p",
           "aside/p", "div.subscribe-popup/p"]
 AFTER = ["footer", "footer/p", "aside/ul/li/a", "aside/p", "div.sidebar/p", "section.comments/p", "div.comment/p", "div.comments/article/p",
@@ -20,7 +22,7 @@ KINDS = ["p", "p", "p", "p", "h2", "ul/li", "blockquote/p", "h3", "pre", "table/
 
 
 def _wrap(path: str, inner: str) -> str:
-    for step in reversed(path.split("/")):
+    for step in reversed(path.split("/") if path else []):
         for mark, attribute in ((".", "class"), ("#", "id")):
             if mark in step:
                 tag, name = step.split(mark)

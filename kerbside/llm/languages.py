@@ -7,7 +7,6 @@ of languages tells the two apart, and the language with most votes wins.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,7 +23,6 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 WIDTH = 4096
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that cannot belong to a letter become spaces.
 LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -118,7 +116,7 @@ class LanguageModel:
         return cls(Choice.learn(x, family), {f: Vote.learn(x[family == f], languages[family == f]) for f in set(family)})
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         x = features(text)
         family, sure = self.families.best(x)

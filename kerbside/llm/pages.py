@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from kerbside.llm.labelled_pages import labelled_pages
 
 #: Elements whose content is no text of the page.
-SILENT = "script|style|title|noscript|template|textarea|select|iframe|svg|object"
+SILENT = "script|style|title|noscript|template|textarea|select|button|iframe|svg|object"
 #: Elements that stand inside a line; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A comment, an element without text, a tag (closing mark, name, attributes) or a declaration.
 PARTS = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({SILENT})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    rf"<(?:!--.*?(?:-->|\Z)|({SILENT})(?=[\s/>])[^>]*+(?<!/)>.*?(?:</\1\s*+>|\Z)"
     r"|(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|[!?/][^>]*+>)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
 

@@ -19,7 +19,7 @@ def test_languages_of_texts_never_seen(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, lang, rng.choice((3, 30, 300))), lang if i % 9 else None, i) for i in range(600) for lang in [rng.choice(list(SOUNDS))]]
     truth = {i: lang or "" for i, _, lang, _ in rows}
-    rows += [(600 + i, text, "en", i) for i, text in enumerate([None, "", "12 34 %", "x" * 100_000])]
+    rows += [(600 + i, text, "en", i) for i, text in enumerate([None, "", "12 34 % ½ ²", "x" * 100_000])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score long")
     found = {r.doc_id: r for r in languages.identify(docs).collect()}
     assert len(found) == len(rows)
@@ -74,6 +74,20 @@ def test_main_text(spark, page, text):
     assert [tuple(r) for r in pages.extract(table).collect()] == [(1, "u", text)]
 
 
+BODY = "<h1>A title</h1><p>One sentence here, long enough to read.</p><p>And one more of them.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{BODY}</body>",
+    f"<body><nav><a href=/>Home</a></nav><div class='col-md-8'>{BODY}</div><footer><p>me</p></footer></body>",
+    f"<div id=x1><div class=zq7>{BODY}</div></div><div class=sidebar><p>More to read elsewhere.</p></div>",
+    f"<body><svg/><script src='a.js' /><select-box></select-box>{BODY}<button>Send</button></body>",
+    BODY.replace("p>", "text-card>"),
+])
+def test_articles_without_a_telling_wrapper(page):
+    assert pages.main_text(page, pages.trained_field()) == "A title One sentence here, long enough to read. And one more of them."
+
+
 def test_deeply_nested_and_cut_off_pages():
     field = pages.trained_field()
     assert pages.main_text("<article><p>Start. " + "<b>" * 20_000 + "end." + "</i>" * 20_000, field) == "Start. end."
