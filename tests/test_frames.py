@@ -218,3 +218,11 @@ def test_envelope_rejects_cover_every_envelope(spark, small_dir):
     unwrapped = {r.envelope_id: r for r in envelopes.unwrap_envelopes(env).collect()}
     for eid, r in unwrapped.items():
         assert (eid in bad) == (not r.parse_ok or r.payload is None)
+
+
+def test_the_jvm_can_compile_the_decoding_of_observations(spark):
+    """HotSpot leaves methods of more than 8000 bytes of bytecode to its interpreter, many times slower."""
+    raw = spark.createDataFrame([(1, "{}")], "record_id long, value string")
+    stages = frames.observations(raw)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert 0 < max(sizes) <= 8000
