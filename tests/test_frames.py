@@ -226,3 +226,15 @@ def test_the_jvm_can_compile_the_decoding_of_observations(spark):
     stages = frames.observations(raw)._jdf.queryExecution().debug().codegenToSeq()
     sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
     assert 0 < max(sizes) <= 8000
+
+
+def test_plain_and_quoted_numbers_read_the_same(spark):
+    # Made-up frames: the same object with plain numbers, with quoted ones, and with one that is no number.
+    frame = '{"version":"1","time":"1000","device_data":[{"object":[{"speed":%s,"location":{"longitude":%s,"latitude":31}}]}]}'
+    texts = [frame % ("1.50", "121.25"), frame % ('"1.50"', '"121.25"'), frame % ('"1.5d"', "121.25"), frame % ("NaN", "121.25"),
+             frame % ("1e999", "121.25"), frame % ("null", "121.25"), frame % ("1.50", "121.25") + ',{"version":"1"}']
+    raw = spark.createDataFrame(list(enumerate(texts)), "record_id long, value string")
+    found = {r.record_id: (r.speed, r.lon, r.lat) for r in frames.observation_rows(raw).collect()}
+    assert found == {0: (1.5, 121.25, 31.0), 1: (1.5, 121.25, 31.0), 5: (None, 121.25, 31.0)}
+    rejects = {r.record_id: r.reason for r in frames.frame_rejects(raw).collect()}
+    assert rejects == {2: "bad_number", 3: "bad_number", 4: "bad_number", 6: "unparsable"}
