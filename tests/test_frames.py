@@ -228,6 +228,14 @@ def test_the_jvm_can_compile_the_decoding_of_observations(spark):
     assert 0 < max(sizes) <= 8000
 
 
+def test_a_filter_on_frame_time_does_not_decode_again(spark):
+    rows = frames.observation_rows(spark.createDataFrame([(1, None)], "record_id long, value string"))
+    timed = rows.filter("cast(time as bigint) > 0 and event_time is not null").select("record_id", "vehicle_id")
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line.split("(")[0] and "from_json" in line]
+
+
 def test_plain_and_quoted_numbers_read_the_same(spark):
     # Made-up frames: the same object with plain numbers, with quoted ones, and with one that is no number.
     frame = '{"version":"1","time":"1000","device_data":[{"object":[{"speed":%s,"location":{"longitude":%s,"latitude":31}}]}]}'
