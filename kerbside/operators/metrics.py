@@ -194,12 +194,16 @@ def hot_bins(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
     return listed.select(*ZONE_KEYS, F.filter("bins", lambda b: b["sightings"] > limit).alias("hot"))
 
 
-def stop_stats(cells: DataFrame, settings: MetricSettings = DEFAULT) -> DataFrame:
-    """``zone_window_stats`` with avgStopNum and maxStopNum, by one join of the cells with their window's hot bins."""
+def stop_stats(cells: DataFrame, settings: MetricSettings = DEFAULT, kinds: list[str] | None = None) -> DataFrame:
+    """``zone_window_stats`` with avgStopNum and maxStopNum, by one join of the cells with their window's hot bins.
+
+    With ``kinds`` all zones are kept, but only those of these kinds have stops; ``hot`` is null for the others.
+    """
     is_hot = F.exists("hot", lambda b: b["bin"] == F.col("bin"))
-    per_vehicle = cells.join(hot_bins(cells, settings), list(ZONE_KEYS)).groupBy(*ZONE_KEYS, "vehicle_id").agg(
+    hot = hot_bins(cells if kinds is None else cells.filter(F.col("kind").isin(kinds)), settings)
+    per_vehicle = cells.join(hot, list(ZONE_KEYS), "inner" if kinds is None else "left").groupBy(*ZONE_KEYS, "vehicle_id").agg(
         (F.max("t_last") - F.min("t_first")).alias("dwell_ms"), F.sum("n").alias("sightings"),
-        F.count_if(is_hot).alias("own_hot"), F.max(F.size("hot")).alias("hot"))
+        F.count_if(is_hot).alias("own_hot"), F.max(F.array_size("hot")).alias("hot"))
     return stats_from_dwell(per_vehicle, F.max("own_hot").cast("int").alias("maxStopNum"), F.max("hot").alias("hot")).withColumn(
         "avgStopNum", F.expr("hot div V").cast("int"))
 

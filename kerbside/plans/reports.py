@@ -3,8 +3,8 @@
 A report is the union of volume, delay, stop-count and queue rows for a set of
 zones.  Window rows fill the window and metric columns; queue rows fill the
 snapshot columns; the rest stay null.  The observations are decoded, matched
-and reduced to cells once per report: the three window metrics read the same
-cells (Spark reuses the shuffle that builds them).
+and reduced to cells once per report, and one pass over the cells gives the
+three window metrics.
 """
 
 from __future__ import annotations
@@ -45,18 +45,29 @@ def zone_inputs(frame_records: DataFrame, zone_table: DataFrame, compat: bool =
 
 def report_from_cells(cells: DataFrame, volume_kinds, detail_kinds,
                       settings: metrics.MetricSettings = metrics.DEFAULT) -> DataFrame | None:
-    """Window report rows from metric cells: volume for ``volume_kinds``, delay and stops for ``detail_kinds``."""
-    parts = []
-    stats = metrics.zone_window_stats(cells)
-    if volume_kinds:
-        vol = metrics.volume_from_stats(stats.filter(F.col("kind").isin(list(volume_kinds))))
-        parts.append(report_row(vol, "volume"))
+    """Window report rows from metric cells: volume for ``volume_kinds``, delay and stops for ``detail_kinds``.
+
+    All metrics of a zone and window are worked out together and then dealt out to their rows.
+    """
+    if not volume_kinds and not detail_kinds:
+        return None
+    stats = metrics.stop_stats(cells, settings, list(detail_kinds)) if detail_kinds else metrics.zone_window_stats(cells)
+    values = metrics.with_labels(stats).withColumns(metrics.delay_columns(settings)).withColumns(
+        {"roadId": F.col("road_id"), "carCount": F.col("V")})
+    detailed = F.col("kind").isin(list(detail_kinds))
+    rows = [F.when(F.col("kind").isin(list(volume_kinds)), _window_row("volume", "carCount"))]
     if detail_kinds:
-        detail_stats = stats.filter(F.col("kind").isin(list(detail_kinds)))
-        detail_cells = cells.filter(F.col("kind").isin(list(detail_kinds)))
-        parts.append(report_row(metrics.delay_from_stats(detail_stats, settings), "delay"))
-        parts.append(report_row(metrics.stop_count_from_cells(detail_cells, settings), "stops"))
-    return union_all(parts)
+        rows += [F.when(detailed, _window_row("delay", "maxDelay", "minDelay", "avgDelay")),
+                 F.when(detailed & F.col("hot").isNotNull(), _window_row("stops", "maxStopNum", "avgStopNum"))]
+    return values.select(F.inline(F.array_compact(F.array(*rows))))
+
+
+def _window_row(metric: str, *names: str) -> Column:
+    """A report row of one zone and window with the given metric columns."""
+    filled = {"zone_id", "roadId", "startTime", "endTime", *names}
+    return F.struct(*[
+        F.lit(metric).alias(name) if name == "metric" else (F.col(name) if name in filled else F.lit(None)).cast(dtype).alias(name)
+        for name, dtype in REPORT_COLUMNS])
 
 
 def queue_report(tagged: DataFrame, queue_kinds, id_col: str = "record_id") -> DataFrame:
@@ -94,7 +105,9 @@ def report_from_tagged(tagged: DataFrame, volume_kinds, detail_kinds, queue_kind
     parts = []
     if window_kinds:
         cells = metrics.metric_cells(matched.filter(F.col("kind").isin(window_kinds)), time_col, settings)
-        parts.append(report_from_cells(metrics.materialized(cells), volume_kinds, detail_kinds, settings))
+        # Stops read the cells twice.
+        cells = metrics.materialized(cells) if detail_kinds else cells
+        parts.append(report_from_cells(cells, volume_kinds, detail_kinds, settings))
     if queue_kinds:
         parts.append(queue_report(matched, queue_kinds, id_col))
     return union_all(parts)

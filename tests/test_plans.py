@@ -2,7 +2,7 @@
 
 import os
 
-from kerbside.plans import runs
+from kerbside.plans import reports, runs
 
 FULL_DECODE = "from_json(StructField(value,StructType(StructField(version,StringType,true),StructField(time,StringType,true)," \
               "StructField(device_data,ArrayType(StructType"
@@ -31,3 +31,11 @@ def test_zone_matching_broadcasts_the_cell_table(spark, data_root):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     lanes = _plan(runs.assign_lanes(spark, d))
     assert "BroadcastHashJoin" in lanes and "SortMergeJoin" not in lanes
+
+
+def test_window_metrics_read_the_cells_twice_at_most(spark):
+    cells = spark.createDataFrame([], "zone_id string, kind string, road_id long, window_start timestamp, window_end timestamp, "
+                                      "vehicle_id string, bin int, n long, t_first long, t_last long")
+    cells = spark.createDataFrame(cells.rdd, cells.schema)
+    report = reports.report_from_cells(cells, reports.ALL_KINDS, reports.DETAIL_KINDS)
+    assert report._jdf.queryExecution().analyzed().toString().count("LogicalRDD") <= 2
