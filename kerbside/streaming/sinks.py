@@ -160,12 +160,12 @@ def write_metric_jdbc(report: DataFrame, url: str, query_id: str, batch_id: int,
 
 
 def topic_messages(obs: DataFrame, csv_topic: str = "track_csv", json_topic: str = "track_json") -> DataFrame:
-    """Unkeyed messages for the two output topics: CSV lines and compact JSON."""
+    """Unkeyed messages for the two output topics, CSV lines and compact JSON, from one pass over the observations."""
     from kerbside.operators import exports
 
-    csv = obs.select(F.lit(csv_topic).alias("topic"), exports.csv_line().alias("value"))
-    js = obs.select(F.lit(json_topic).alias("topic"), exports.compact_json().alias("value"))
-    return csv.unionByName(js)
+    texts = [(csv_topic, exports.csv_line()), (json_topic, exports.compact_json())]
+    messages = [F.struct(F.lit(topic).alias("topic"), value.alias("value")) for topic, value in texts]
+    return obs.select(F.inline(F.array(*messages)))
 
 
 def write_topics(messages: DataFrame, bootstrap_servers: str) -> None:

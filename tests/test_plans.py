@@ -2,7 +2,9 @@
 
 import os
 
+from kerbside.operators import frames
 from kerbside.plans import reports, runs
+from kerbside.streaming import sinks
 
 FULL_DECODE = "from_json(StructField(value,StructType(StructField(version,StringType,true),StructField(time,StringType,true)," \
               "StructField(device_data,ArrayType(StructType"
@@ -39,3 +41,9 @@ def test_window_metrics_read_the_cells_twice_at_most(spark):
     cells = spark.createDataFrame(cells.rdd, cells.schema)
     report = reports.report_from_cells(cells, reports.ALL_KINDS, reports.DETAIL_KINDS)
     assert report._jdf.queryExecution().analyzed().toString().count("LogicalRDD") <= 2
+
+
+def test_both_topics_come_from_one_pass(spark):
+    obs = frames.observation_rows(spark.createDataFrame([(1, None)], "record_id long, value string"))
+    assert "Union" not in sinks.topic_messages(obs)._jdf.queryExecution().analyzed().toString()
+    assert sinks.topic_messages(obs).columns == ["topic", "value"]
