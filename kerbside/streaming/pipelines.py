@@ -86,22 +86,30 @@ def start_window_metrics(records: DataFrame, zones: DataFrame, table_root: str,
     return with_trigger(writer, trigger).queryName(query_id).start()
 
 
-def queue_rows_of_batch(records: DataFrame, zones: DataFrame, text_col: str = "value",
-                        id_col: str = "record_id") -> DataFrame:
-    """Queue report rows of one micro-batch of raw records (road and lane zones)."""
+def queue_sightings(records: DataFrame, zones: DataFrame, text_col: str = "value", id_col: str = "record_id") -> DataFrame:
+    """Observations of raw records matched to road and lane zones, with all that queue length reads; works on streams."""
     obs = frames.observation_rows(records, text_col)
     lanes_roads = zones.filter(F.col("kind").isin(*reports.DETAIL_KINDS))
     tagged = zone_ops.with_distances(zone_ops.tag_zones(obs, lanes_roads))
-    return reports.queue_report(tagged, reports.DETAIL_KINDS, id_col)
+    return tagged.select(id_col, "device_pos", "zone_id", "kind", "road_id", "time", "speed", "queue_m")
+
+
+def queue_rows_of_batch(records: DataFrame, zones: DataFrame, text_col: str = "value",
+                        id_col: str = "record_id") -> DataFrame:
+    """Queue report rows of one micro-batch of raw records (road and lane zones)."""
+    return reports.queue_report(queue_sightings(records, zones, text_col, id_col), reports.DETAIL_KINDS, id_col)
 
 
 def start_queue_length(records: DataFrame, zones: DataFrame, table_root: str, checkpoint: str, query_id: str,
                        text_col: str = "value", trigger: str | None = TRIGGER) -> StreamingQuery:
-    """Run queue length on a stream, appending each batch's rows as frames arrive."""
+    """Run queue length on a stream, appending each batch's rows as frames arrive.
+
+    Decoding and matching belong to the stream, so they are planned once and not for each batch.
+    """
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_metric_batch(queue_rows_of_batch(batch, zones, text_col), table_root, query_id, batch_id,
+        sinks.write_metric_batch(reports.queue_report(batch, reports.DETAIL_KINDS), table_root, query_id, batch_id,
                                  metrics_to_write=("queue",))
 
-    writer = records.writeStream.foreachBatch(finish).option("checkpointLocation", checkpoint)
+    writer = queue_sightings(records, zones, text_col).writeStream.foreachBatch(finish).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).queryName(query_id).start()

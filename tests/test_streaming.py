@@ -6,9 +6,11 @@ import tempfile
 import time
 
 import brute
+import pytest
+from kerbside.operators import frames
 from kerbside.operators.metrics import MetricSettings
 from kerbside.plans import reports
-from kerbside.streaming import pipelines, sinks, sources
+from kerbside.streaming import jobs, pipelines, sinks, sources
 
 BASE_MS = 1704067200000  # a multiple of 10 s
 SETTINGS = MetricSettings(size="10 seconds", slide="5 seconds")
@@ -118,3 +120,28 @@ def test_queue_rows_of_batch_match_batch_rule(spark):
     # Farthest stopped object from the anchor vertex (121.1, 31.0) is "b".
     want = max(brute.distance(121.01, 31.01, 121.1, 31.0), brute.distance(121.09, 31.09, 121.1, 31.0))
     assert abs(row.queueLength - want) < 1e-6
+
+
+@pytest.mark.parametrize("job", ["queue"])
+def test_frames_are_planned_once_per_stream(spark, monkeypatch, tmp_path, job):
+    landed = str(tmp_path / "landed")
+    os.makedirs(landed)
+    landing, decode, planned = Landing(spark, landed), frames.observation_rows, []
+    monkeypatch.setattr(frames, "observation_rows", lambda *args, **more: planned.append(args) or decode(*args, **more))
+    landing.add([("a", 1)])
+    landing.add([("a", 2), ("b", 3)])
+    feed, zones, out, checkpoint = sources.read_landed_frames(spark, landed, max_files_per_trigger=1), _zone_df(spark), str(tmp_path / "out"), str(tmp_path / "c")
+    arrived = feed.selectExpr("record_id as delivery_id", "timestamp_millis(%d) as received_at" % BASE_MS, "value as body")
+    query = {
+        "queue": lambda: pipelines.start_queue_length(feed, zones, out, checkpoint, "queue", trigger=None),
+        "topics": lambda: jobs.start_topic_publisher(feed, checkpoint, topic_folder=out, trigger=None),
+        "revised": lambda: jobs.start_revised_counts(feed, zones, out, checkpoint, trigger=None),
+        "speed": lambda: jobs.start_speed_job(arrived, out, checkpoint, lanes=zones, trigger=None),
+        "delay": lambda: jobs.start_lane_delay_job(arrived, zones, out, checkpoint, trigger=None),
+    }[job]()
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["batchId"] >= 1
+    finally:
+        query.stop()
+    assert len(planned) == 1
