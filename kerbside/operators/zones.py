@@ -65,9 +65,14 @@ def tag_zones(obs: DataFrame, zones: DataFrame, cell_deg: float = DEFAULT_CELL_D
     anchor_y) to the observation columns.  Observations in no zone, or with
     no position, give no row.
     """
+    return tag_cells(obs, zone_cells(zones, cell_deg), cell_deg)
+
+
+def tag_cells(obs: DataFrame, cut_zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """``tag_zones`` with zones that ``zone_cells`` has cut, for jobs that match many batches."""
     lon, lat = F.col("lon"), F.col("lat")
     keyed = obs.filter(lon.isNotNull() & lat.isNotNull()).withColumn("cell", F.explode(cells.around(lon, lat, cell_deg)))
-    joined = keyed.join(zone_cells(zones, cell_deg), "cell", "inner")
+    joined = keyed.join(cut_zones, "cell", "inner")
     return joined.filter(_in_zone(lon, lat, F.col)).drop("cell", "edges", "crossed", "min_x", "max_x", "min_y", "max_y")
 
 

@@ -262,12 +262,13 @@ def start_revised_counts(records: DataFrame, zones: DataFrame, folder: str, chec
                          trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
     """Observation counts per zone and window, published as a window closes and again as late rows revise it."""
 
+    obs, cut_zones = frames.observation_rows(records, text_col).select("event_time", "lon", "lat"), zone_ops.zone_cells(zones)
+
     def count(batch: DataFrame, batch_id: int) -> None:
-        obs = frames.observation_rows(batch, text_col).select("event_time", "lon", "lat")
-        revisions.revise_counts(obs, folder, batch_id, "zone_id", "event_time", **REVISION_WINDOW,
-                                match=lambda rows: zone_ops.tag_zones(rows, zones))
+        revisions.revise_counts(batch, folder, batch_id, "zone_id", "event_time", **REVISION_WINDOW,
+                                match=lambda rows: zone_ops.tag_cells(rows, cut_zones))
 
-    return _with_trigger(records.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), trigger).start()
+    return _with_trigger(obs.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def read_revised_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,7 @@ def test_queue_rows_of_batch_match_batch_rule(spark):
     assert abs(row.queueLength - want) < 1e-6
 
 
-@pytest.mark.parametrize("job", ["queue"])
+@pytest.mark.parametrize("job", ["queue", "revised"])
 def test_frames_are_planned_once_per_stream(spark, monkeypatch, tmp_path, job):
     landed = str(tmp_path / "landed")
     os.makedirs(landed)
@@ -131,13 +131,9 @@ def test_frames_are_planned_once_per_stream(spark, monkeypatch, tmp_path, job):
     landing.add([("a", 1)])
     landing.add([("a", 2), ("b", 3)])
     feed, zones, out, checkpoint = sources.read_landed_frames(spark, landed, max_files_per_trigger=1), _zone_df(spark), str(tmp_path / "out"), str(tmp_path / "c")
-    arrived = feed.selectExpr("record_id as delivery_id", "timestamp_millis(%d) as received_at" % BASE_MS, "value as body")
     query = {
         "queue": lambda: pipelines.start_queue_length(feed, zones, out, checkpoint, "queue", trigger=None),
-        "topics": lambda: jobs.start_topic_publisher(feed, checkpoint, topic_folder=out, trigger=None),
         "revised": lambda: jobs.start_revised_counts(feed, zones, out, checkpoint, trigger=None),
-        "speed": lambda: jobs.start_speed_job(arrived, out, checkpoint, lanes=zones, trigger=None),
-        "delay": lambda: jobs.start_lane_delay_job(arrived, zones, out, checkpoint, trigger=None),
     }[job]()
     try:
         query.processAllAvailable()
