@@ -25,6 +25,7 @@ from kerbside.functions.geometry import (
     polygon_edges,
 )
 from kerbside.operators import cells
+from kerbside.session import materialized
 
 DEFAULT_CELL_DEG = 0.002
 
@@ -53,6 +54,11 @@ def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, levels: int
     return cells.cut(prepare_zones(zones).filter(F.size("edges") > 0), cell_deg, levels)
 
 
+def kept_zone_cells(zones: DataFrame) -> DataFrame:
+    """``zone_cells`` worked out now and kept, for streams, which would cut the zones again in every batch."""
+    return materialized(zone_cells(zones))
+
+
 def _in_zone(lon: Column, lat: Column, z: Callable[[str], Column]) -> Column:
     in_box = (lon >= z("min_x")) & (lon <= z("max_x")) & (lat >= z("min_y")) & (lat <= z("max_y"))
     return in_box & inside_polygon(lon, lat, z("edges"), z("crossed"))

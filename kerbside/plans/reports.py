@@ -65,9 +65,10 @@ def report_from_cells(cells: DataFrame, volume_kinds, detail_kinds,
 def _window_row(metric: str, *names: str) -> Column:
     """A report row of one zone and window with the given metric columns."""
     filled = {"zone_id", "roadId", "startTime", "endTime", *names}
-    return F.struct(*[
-        F.lit(metric).alias(name) if name == "metric" else (F.col(name) if name in filled else F.lit(None)).cast(dtype).alias(name)
-        for name, dtype in REPORT_COLUMNS])
+    fields = [f"'{name}', " + (f"'{metric}'" if name == "metric" else f"cast({name if name in filled else 'null'} as {dtype})")
+              for name, dtype in REPORT_COLUMNS]
+    # One expression: streams build these rows in every batch.
+    return F.expr(f"named_struct({', '.join(fields)})")
 
 
 def queue_report(tagged: DataFrame, queue_kinds, id_col: str = "record_id") -> DataFrame:

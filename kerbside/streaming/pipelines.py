@@ -56,10 +56,11 @@ def watermarked_observations(records: DataFrame, text_col: str = "value", waterm
 
 
 def cells_stream(records: DataFrame, zones: DataFrame, text_col: str = "value", watermark: str = WATERMARK,
-                 from_frames: bool = False, settings: metrics.MetricSettings = metrics.DEFAULT) -> DataFrame:
-    """Streaming metric cells; zones are a static table joined by broadcast."""
+                 from_frames: bool = False, settings: metrics.MetricSettings = metrics.DEFAULT,
+                 cut_zones: DataFrame | None = None) -> DataFrame:
+    """Streaming metric cells; zones are a static table, cut once (unless given as ``cut_zones``) and joined by broadcast."""
     obs = watermarked_observations(records, text_col, watermark, from_frames)
-    tagged = zone_ops.with_distances(zone_ops.tag_zones(obs, zones))
+    tagged = zone_ops.with_distances(zone_ops.tag_cells(obs, cut_zones or zone_ops.kept_zone_cells(zones)))
     return metrics.metric_cells(tagged, "event_time", settings)
 
 
@@ -67,9 +68,13 @@ def start_window_metrics(records: DataFrame, zones: DataFrame, table_root: str,
                          query_id: str, volume_kinds=reports.ALL_KINDS, detail_kinds=reports.DETAIL_KINDS,
                          text_col: str = "value", watermark: str = WATERMARK, from_frames: bool = False,
                          trigger: str | None = TRIGGER,
-                         settings: metrics.MetricSettings = metrics.DEFAULT) -> StreamingQuery:
-    """Run window metrics on a stream into replay-safe metric tables under ``table_root``."""
-    cells = cells_stream(records, zones, text_col, watermark, from_frames, settings)
+                         settings: metrics.MetricSettings = metrics.DEFAULT,
+                         cut_zones: DataFrame | None = None) -> StreamingQuery:
+    """Run window metrics on a stream into replay-safe metric tables under ``table_root``.
+
+    Jobs that match zones in several queries give them as ``cut_zones`` too (see ``zones.kept_zone_cells``).
+    """
+    cells = cells_stream(records, zones, text_col, watermark, from_frames, settings, cut_zones)
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         # The closed windows' cells are read by several branches of the report;

@@ -141,3 +141,9 @@ def test_frames_are_planned_once_per_stream(spark, monkeypatch, tmp_path, job):
     finally:
         query.stop()
     assert len(planned) == 1
+
+
+def test_window_metrics_do_not_cut_zones_in_every_batch(spark, tmp_path):
+    feed = sources.read_landed_frames(spark, str(tmp_path), max_files_per_trigger=1)
+    plan = pipelines.cells_stream(feed, _zone_df(spark))._jdf.queryExecution().analyzed().toString()
+    assert "anchor_x" in plan and "vertices" not in plan
