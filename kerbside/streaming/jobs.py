@@ -278,6 +278,33 @@ def read_revised_counts(spark: SparkSession, folder: str) -> DataFrame:
         "revision", utc_text(F.col("fired_at")).alias("emitted_at"), "count", "tag")
 
 
+def start_live_outputs(records: DataFrame, cut_zones: DataFrame, table_root: str, checkpoint: str, query_id: str,
+                       bootstrap_servers: str | None = None, topic_folder: str | None = None, csv_topic: str = "track_csv",
+                       json_topic: str = "track_json", text_col: str = "value",
+                       trigger: str | None = pipelines.TRIGGER) -> StreamingQuery:
+    """Queue length into the metric tables and observations to both topics, from one decoding of each frame.
+
+    Does what ``start_queue_length`` and ``start_topic_publisher`` do, with zones
+    from ``zones.kept_zone_cells``.  A batch's observations are kept until both
+    outputs are written.
+    """
+    obs = frames.observation_rows(records, text_col).drop(text_col)
+    lanes_roads = cut_zones.filter(F.col("kind").isin(*reports.DETAIL_KINDS))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            _publish(sinks.topic_messages(rows, csv_topic, json_topic), bootstrap_servers, topic_folder, batch_id)
+            matched = zone_ops.with_distances(zone_ops.tag_cells(rows, lanes_roads))
+            sinks.write_metric_batch(reports.queue_report(matched, reports.DETAIL_KINDS), table_root, query_id, batch_id,
+                                     metrics_to_write=("queue",))
+        finally:
+            rows.unpersist()
+
+    writer = obs.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).queryName(query_id).start()
+
+
 def start_monitor_job(records: DataFrame, zones: DataFrame, out_root: str, checkpoint_root: str,
                       bootstrap_servers: str | None = None, text_col: str = "value",
                       arrival_col: str = "broker_ts", trigger: str | None = pipelines.TRIGGER,
@@ -286,23 +313,23 @@ def start_monitor_job(records: DataFrame, zones: DataFrame, out_root: str, check
 
     Starts four queries on the same source, each with its own checkpoint:
     window metrics (volume for every zone, delay and stops for roads and
-    lanes) and queue length into the metric tables under ``out_root/metrics``;
-    the hourly CSV archive; the two topics; and the quarantine.
+    lanes) into the metric tables under ``out_root/metrics``; queue length into
+    the same tables, together with the two topics; the hourly CSV archive; and
+    the quarantine.
     """
+    cut_zones = zone_ops.kept_zone_cells(zones)
     return [
         pipelines.start_window_metrics(
             records, zones, f"{out_root}/metrics", f"{checkpoint_root}/windows", "monitor_windows",
             volume_kinds=reports.ALL_KINDS, detail_kinds=reports.DETAIL_KINDS, text_col=text_col, trigger=trigger,
+            cut_zones=cut_zones,
         ),
-        pipelines.start_queue_length(
-            records, zones, f"{out_root}/metrics", f"{checkpoint_root}/queue", "monitor_queue",
-            text_col=text_col, trigger=trigger,
+        start_live_outputs(
+            records, cut_zones, f"{out_root}/metrics", f"{checkpoint_root}/queue", "monitor_queue", bootstrap_servers,
+            None if bootstrap_servers else f"{out_root}/topics", text_col=text_col, trigger=trigger,
         ),
         start_archive_text(records, f"{out_root}/archive", f"{checkpoint_root}/archive", text_col, arrival_col,
                            archive_trigger),
-        start_topic_publisher(records, f"{checkpoint_root}/topics", bootstrap_servers,
-                              None if bootstrap_servers else f"{out_root}/topics", text_col=text_col,
-                              trigger=trigger),
         start_quarantine(records, f"{out_root}/quarantine", f"{checkpoint_root}/quarantine", text_col,
                          trigger=archive_trigger),
     ]

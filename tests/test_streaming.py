@@ -26,12 +26,12 @@ def _zone_df(spark):
     )
 
 
-def _frame(vehicle, seconds):
+def _frame(vehicle, seconds, speed=3.0):
     # Made-up frame for the test: one device reporting one object in the zone.
     return json.dumps({
         "version": "1", "time": str(int(BASE_MS + seconds * 1000)),
         "device_data": [{"device_name": "d0", "object_num": 1, "object": [
-            {"type": "car", "id": vehicle, "speed": 3.0,
+            {"type": "car", "id": vehicle, "speed": speed,
              "location": {"longitude": 121.05, "latitude": 31.05}}]}],
     })
 
@@ -45,9 +45,9 @@ class Landing:
     def add(self, rows):
         self.step += 1
         data = []
-        for vehicle, seconds in rows:
+        for row in rows:
             self.record += 1
-            data.append((self.record, "gw", 0, self.record, None, _frame(vehicle, seconds)))
+            data.append((self.record, "gw", 0, self.record, None, _frame(*row)))
         df = self.spark.createDataFrame(
             data, "record_id bigint, record_key string, topic_partition int, record_offset bigint, "
                   "broker_ts timestamp, value string").coalesce(1)
@@ -143,6 +143,28 @@ def test_frames_are_planned_once_per_stream(spark, monkeypatch, tmp_path, job):
     assert len(planned) == 1
 
 
+def test_monitor_decodes_once_for_queues_and_topics(spark, monkeypatch, tmp_path):
+    landed = str(tmp_path / "landed")
+    os.makedirs(landed)
+    landing, decode, planned = Landing(spark, landed), frames.observation_rows, []
+    monkeypatch.setattr(frames, "observation_rows", lambda *args, **more: planned.append(args) or decode(*args, **more))
+    landing.add([("a", 1, 0.0)])
+    landing.add([("a", 2), ("b", 3, 0.0)])
+    feed = sources.read_landed_frames(spark, landed, max_files_per_trigger=1)
+    queries = jobs.start_monitor_job(feed, _zone_df(spark), str(tmp_path / "out"), str(tmp_path / "c"), trigger=None, archive_trigger=None)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert len(planned) == 3  # window metrics, queues with topics, archive
+    queues = sinks.read_metric_table(spark, str(tmp_path / "out/metrics"), "queue").collect()
+    assert sorted((r.record_id, r.zone_id, r.roadId) for r in queues) == [(1, "z1", 7), (3, "z1", 7)]
+    sent = spark.read.parquet(str(tmp_path / "out/topics")).groupBy("topic").count().collect()
+    assert {r.topic: r["count"] for r in sent} == {"track_csv": 3, "track_json": 3}
+
+
 def test_window_metrics_do_not_cut_zones_in_every_batch(spark, tmp_path):
     feed = sources.read_landed_frames(spark, str(tmp_path), max_files_per_trigger=1)
     plan = pipelines.cells_stream(feed, _zone_df(spark))._jdf.queryExecution().analyzed().toString()
